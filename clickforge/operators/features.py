@@ -126,14 +126,14 @@ def anova_f(df: DataFrame, cols, label: str = "label") -> DataFrame:
     long = df.select(F.col(label).alias("_g"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("x")) for c in cols])))
     g = long.groupBy("feature", "_g").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.var_pop("x").alias("v"))
-    tot = g.groupBy("feature").agg(F.count(F.lit(1)).alias("G"), F.sum("n").alias("N"),
+    tot = g.groupBy("feature").agg(F.count(F.lit(1)).alias("n_groups"), F.sum("n").alias("n_rows"),
                                    (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mm"))
     j = g.join(tot, "feature")
-    s = j.groupBy("feature", "G", "N").agg(F.sum(F.col("n") * (F.col("m") - F.col("mm")) ** 2).alias("ssb"),
-                                           F.sum(F.col("n") * F.col("v")).alias("ssw"))
-    between = F.col("ssb") / (F.col("G") - 1)
-    within = F.col("ssw") / (F.col("N") - F.col("G"))
-    ok = (F.col("G") > 1) & (F.col("N") > F.col("G")) & (F.col("ssw") > 0)
+    s = j.groupBy("feature", "n_groups", "n_rows").agg(F.sum(F.col("n") * (F.col("m") - F.col("mm")) ** 2).alias("ssb"),
+                                                       F.sum(F.col("n") * F.col("v")).alias("ssw"))
+    between = F.col("ssb") / (F.col("n_groups") - 1)
+    within = F.col("ssw") / (F.col("n_rows") - F.col("n_groups"))
+    ok = (F.col("n_groups") > 1) & (F.col("n_rows") > F.col("n_groups")) & (F.col("ssw") > 0)
     return s.select("feature", F.when(ok, between / within).alias("f_score"))
 
 
