@@ -97,18 +97,29 @@ def fit_label_encoder(df: DataFrame, cols, spare: bool = False) -> DataFrame:
     return vocab
 
 
-def apply_label_encoder(df: DataFrame, vocab: DataFrame, cols, suffix: str = "") -> DataFrame:
+BROADCAST_VOCAB_ROWS = 1_000_000
+
+
+def apply_label_encoder(df: DataFrame, vocab: DataFrame, cols, suffix: str = "",
+                        broadcast_rows: int = BROADCAST_VOCAB_ROWS) -> DataFrame:
     """Replace each column by its code; unseen values get the spare code when the vocabulary has one.
 
-    The spare codes (one number per feature) come to the driver as literals; the value
-    rows are joined, so Spark broadcasts them only when their measured size allows.
+    The vocabulary sizes and spare codes come to the driver (a few numbers per feature).
+    A feature's value table is broadcast when it has at most ``broadcast_rows`` entries,
+    so all small vocabularies apply in one map-side pass; larger ones (for example
+    user ids) are joined with a shuffle.
     """
-    spares = {r["feature"]: r["code"] for r in
-              vocab.filter(F.col("value").isNull() & F.col("feature").isin(*cols)).select("feature", "code").collect()}
+    stats = (vocab.filter(F.col("feature").isin(*cols)).groupBy("feature")
+             .agg(F.count("value").alias("n"), F.max(F.when(F.col("value").isNull(), F.col("code"))).alias("spare"))
+             .collect())
+    sizes = {r["feature"]: r["n"] for r in stats}
+    spares = {r["feature"]: r["spare"] for r in stats}
     out = df
     for c in cols:
         known = (vocab.filter((F.col("feature") == c) & F.col("value").isNotNull())
                  .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")))
+        if sizes.get(c, 0) <= broadcast_rows:
+            known = F.broadcast(known)
         t = df.schema[c].dataType.simpleString()
         key = int_text(c) if t in ("bigint", "int", "smallint", "tinyint") else F.col(c).cast("string")
         out = out.withColumn(f"_k_{c}", key).join(known, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")

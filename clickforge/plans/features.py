@@ -147,6 +147,7 @@ def wide_features(dataset: DataFrame, q: float = 0.99):
     """Wide feature set of a split dataset: clipped and standardised price, four id hashes,
     two crosses and seventeen encoded categoricals. Returns (features, state tables)."""
     spark = dataset.sparkSession
+    dataset = dataset.persist()  # fitted several times below; recomputed from lineage if an executor is lost
     train = dataset.filter(F.col("split") == "train")
     counts = ft.weighted_values(train, F.coalesce(F.col("price"), F.lit(0.0))).cache()
     cap = ft.fit_quantile_clip(counts, q)
@@ -170,6 +171,7 @@ def compact_features(dataset: DataFrame, k: int = 3):
     click statistics (0 for unseen users), seven encoded categoricals and copies of the
     best ``k`` numerics by ANOVA F as ``<col>_selected``. Returns (features, state, selected)."""
     spark = dataset.sparkSession
+    dataset = dataset.persist()  # fitted several times below; recomputed from lineage if an executor is lost
     train = dataset.filter(F.col("split") == "train")
     price = F.coalesce(F.col("price"), F.lit(0.0))
     med, iqr = ft.fit_robust_scale(ft.weighted_values(train, price))
