@@ -122,10 +122,12 @@ def apply_label_encoder(df: DataFrame, vocab: DataFrame, cols, suffix: str = "",
             known = F.broadcast(known)
         t = df.schema[c].dataType.simpleString()
         key = int_text(c) if t in ("bigint", "int", "smallint", "tinyint") else F.col(c).cast("string")
-        out = out.withColumn(f"_k_{c}", key).join(known, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
-        fallback = F.lit(spares.get(c)).cast("bigint")
-        out = out.withColumn(c + suffix, F.coalesce(F.col(f"_c_{c}"), fallback)).drop(f"_k_{c}", f"_v_{c}", f"_c_{c}")
-    return out
+        out = out.join(known, key == F.col(f"_v_{c}"), "left")
+    # One projection at the end keeps plan analysis linear in the number of features.
+    coded = {c + suffix: F.coalesce(F.col(f"_c_{c}"), F.lit(spares.get(c)).cast("bigint")) for c in cols}
+    exprs = {**{c: F.col(f"`{c}`") for c in df.columns}, **coded}
+    names = [*df.columns, *[k for k in coded if k not in df.columns]]
+    return out.select(*[exprs[n].alias(n) for n in names])
 
 
 def anova_f(df: DataFrame, cols, label: str = "label") -> DataFrame:

@@ -45,37 +45,63 @@ def _allowed(df: DataFrame, exclusions: DataFrame | None, cand: str = "negative_
     return out
 
 
+def _attempt_round(req: DataFrame, pool: DataFrame, keys, exclusions, n: int, tag: str, attempts: int,
+                   seed: int) -> DataFrame:
+    """First ``n`` distinct allowed picks per request among ``attempts`` uniform positions."""
+    tries = (req.withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
+                .withColumn("pos", (F.floor(uniform(tag, "request_id", "_j", seed=seed) * F.col("pool_size")) + 1)
+                            .cast("long")))
+    hits = _allowed(tries.join(pool, [*keys, "pos"]), exclusions)
+    first_hit = hits.groupBy(*OUT_COLS).agg(F.min("_j").alias("_j"))
+    return _first_n(first_hit, n, ["_j", "negative_item_id"])
+
+
 def draw_from_pool(requests: DataFrame, pool: DataFrame, exclusions: DataFrame | None, n: int, tag: str,
-                   attempts: int = 16, seed: int = SEED) -> DataFrame:
+                   attempts=(16,), seed: int = SEED, single_pool_size: int | None = None) -> DataFrame:
     """Up to ``n`` distinct allowed pool members per request, uniformly without replacement.
 
-    ``requests``: request_id, user_id, item_id, pool_key. ``pool``: pool_key, pos (1..size),
+    ``requests``: request_id, user_id, item_id and, unless the pool is a single one of
+    ``single_pool_size`` members, pool_key. ``pool``: (pool_key,) pos (1..size),
     negative_item_id. ``exclusions``: user_id, item_id pairs never to draw.
+
+    Each round draws positions uniformly and keeps the first ``n`` distinct allowed
+    hits; requests still short after every round list their whole pool (positions
+    exploded and equi-joined), so the result is exact and never needs a cross join.
     """
-    sizes = pool.groupBy("pool_key").agg(F.max("pos").alias("pool_size"))
-    req = requests.join(sizes, "pool_key")
-    tries = (req.withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
-                .withColumn("pos", (F.floor(uniform(tag, "request_id", "_j", seed=seed) * F.col("pool_size")) + 1)
-                            .cast(pool.schema["pos"].dataType)))
-    hits = _allowed(tries.join(pool, ["pool_key", "pos"]), exclusions)
-    first_hit = hits.groupBy(*OUT_COLS).agg(F.min("_j").alias("_j"))
-    got = _first_n(first_hit, n, ["_j", "negative_item_id"])
-    done = got.groupBy("request_id").agg(F.count(F.lit(1)).alias("_got")).filter(F.col("_got") >= n)
-    short = req.join(done.select("request_id"), "request_id", "left_anti")
-    exact = _allowed(short.join(pool, "pool_key"), exclusions)
-    exact = _first_n(exact.withColumn("_u", uniform(tag + "-all", "request_id", "negative_item_id", seed=seed)),
-                     n, ["_u", "negative_item_id"])
-    complete = got.join(done.select("request_id"), "request_id", "left_semi")
-    return complete.select(*OUT_COLS).unionByName(exact.select(*OUT_COLS))
+    keys = [] if single_pool_size is not None else ["pool_key"]
+    pool = pool.withColumn("pos", F.col("pos").cast("long"))
+    if single_pool_size is not None:
+        req = requests.withColumn("pool_size", F.lit(single_pool_size).cast("long"))
+    else:
+        sizes = pool.groupBy("pool_key").agg(F.max("pos").alias("pool_size"))
+        req = requests.join(sizes, "pool_key")
+    req = req.filter(F.col("pool_size") > 0)
+    done_parts, pending = [], req
+    for i, k in enumerate(attempts):
+        got = _attempt_round(pending, pool, keys, exclusions, n, f"{tag}-{i}" if i else tag, k, seed)
+        full = got.groupBy("request_id").agg(F.count(F.lit(1)).alias("_got")).filter(F.col("_got") >= n).select("request_id")
+        done_parts.append(got.join(full, "request_id", "left_semi").select(*OUT_COLS))
+        pending = pending.join(full, "request_id", "left_anti")
+    listed = (pending.withColumn("pos", F.explode(F.sequence(F.lit(1).cast("long"), F.col("pool_size"))))
+                     .join(pool, [*keys, "pos"]))
+    exact = _first_n(_allowed(listed, exclusions).withColumn(
+        "_u", uniform(tag + "-all", "request_id", "negative_item_id", seed=seed)), n, ["_u", "negative_item_id"])
+    out = exact.select(*OUT_COLS)
+    for part in done_parts:
+        out = part.unionByName(out)
+    return out
 
 
 def random_negatives(requests: DataFrame, items: DataFrame, exclusions: DataFrame | None, n: int = 1,
-                     item_col: str = "adgroup_id", attempts: int = 16, seed: int = SEED) -> DataFrame:
-    """Uniform draws from the whole catalogue, never the request's own item or an excluded one."""
+                     item_col: str = "adgroup_id", seed: int = SEED) -> DataFrame:
+    """Uniform draws from the whole catalogue, never the request's own item or an excluded one.
+
+    The catalogue gets dense positions 1..M; only M comes to the driver.
+    """
     pool = (dense_index(items.select(F.col(item_col).alias("negative_item_id")), "negative_item_id", out="_idx")
-            .select(F.lit(0).alias("pool_key"), (F.col("_idx") + 1).alias("pos"), "negative_item_id"))
-    return draw_from_pool(requests.withColumn("pool_key", F.lit(0)), pool, exclusions, n, "random",
-                          attempts=attempts, seed=seed)
+            .select((F.col("_idx") + 1).alias("pos"), "negative_item_id"))
+    size = items.select(item_col).distinct().count()
+    return draw_from_pool(requests, pool, exclusions, n, "random", seed=seed, single_pool_size=size)
 
 
 def rank_neighbors(neighbors: DataFrame) -> DataFrame:
@@ -121,13 +147,12 @@ def similar_negatives(requests: DataFrame, neighbors: DataFrame, exclusions: Dat
 
 
 def popular_negatives(requests: DataFrame, band: DataFrame, exclusions: DataFrame | None, n: int = 1,
-                      attempts: int = 16, seed: int = SEED, tag: str = "popular") -> DataFrame:
+                      seed: int = SEED, tag: str = "popular") -> DataFrame:
     """Up to ``n`` uniform draws from the request item's popularity band candidates that
     the user may see; ``band`` is ``popularity_band_join`` output (already nearest ``top_k``)."""
     pool = band.select(F.col("item_id").alias("pool_key"), F.col("rank").alias("pos"),
                        F.col("candidate_id").alias("negative_item_id"))
-    return draw_from_pool(requests.withColumn("pool_key", F.col("item_id")), pool, exclusions, n, tag,
-                          attempts=attempts, seed=seed)
+    return draw_from_pool(requests.withColumn("pool_key", F.col("item_id")), pool, exclusions, n, tag, seed=seed)
 
 
 def hybrid_negatives(similar: DataFrame, popular: DataFrame, n: int = 1, similarity_weight: float = SIMILARITY_WEIGHT,

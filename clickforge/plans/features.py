@@ -143,7 +143,15 @@ def hash_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.hash_columns(rows, ids).select("impression_id", *[f"{c}_hash" for c in ids])
 
 
-def wide_features(dataset: DataFrame, q: float = 0.99):
+def _saved(df: DataFrame, state_path: str | None, name: str) -> DataFrame:
+    """Write fitted state under ``state_path`` and continue from the written table; without a
+    path, keep it cached so the several joins that apply it do not refit it."""
+    if state_path is None:
+        return df.persist()
+    return write_and_reload(df.sparkSession, df, f"{state_path}/{name}")
+
+
+def wide_features(dataset: DataFrame, q: float = 0.99, state_path: str | None = None):
     """Wide feature set of a split dataset: clipped and standardised price, four id hashes,
     two crosses and seventeen encoded categoricals. Returns (features, state tables)."""
     spark = dataset.sparkSession
@@ -158,7 +166,7 @@ def wide_features(dataset: DataFrame, q: float = 0.99):
     df = df.withColumn("price_normalized", (F.col("price_cleaned") - F.lit(mean)) / F.lit(std))
     df = ft.hash_columns(df, ["user_id", "adgroup_id", "campaign_id", "customer_id"])
     df = df.withColumn("age_gender", cross("age_level", "final_gender_code")).withColumn("cate_brand", cross("cate_id", "brand"))
-    vocab = ft.fit_label_encoder(df, WIDE_CATEGORICALS)
+    vocab = _saved(ft.fit_label_encoder(df, WIDE_CATEGORICALS), state_path, "vocabulary")
     enc = ft.apply_label_encoder(df, vocab, WIDE_CATEGORICALS)
     cols = ["impression_id", "split", "label", *WIDE_CATEGORICALS, "price_cleaned", "price_normalized",
             "user_id_hash", "adgroup_id_hash", "campaign_id_hash", "customer_id_hash"]
@@ -166,7 +174,7 @@ def wide_features(dataset: DataFrame, q: float = 0.99):
     return enc.select(*cols), {"vocabulary": vocab, "scalers": scalers}
 
 
-def compact_features(dataset: DataFrame, k: int = 3):
+def compact_features(dataset: DataFrame, k: int = 3, state_path: str | None = None):
     """Compact feature set of a split dataset: robust price, age-gender cross, train user
     click statistics (0 for unseen users), seven encoded categoricals and copies of the
     best ``k`` numerics by ANOVA F as ``<col>_selected``. Returns (features, state, selected)."""
@@ -185,7 +193,7 @@ def compact_features(dataset: DataFrame, k: int = 3):
     scores = ft.anova_f(df.filter(F.col("split") == "train"), COMPACT_NUMERICS)
     best = [r["feature"] for r in ft.select_best(scores, COMPACT_NUMERICS, k).orderBy("rank").collect()]
     selected = [c for c in COMPACT_NUMERICS if c in best]
-    vocab = ft.fit_label_encoder(df, COMPACT_CATEGORICALS)
+    vocab = _saved(ft.fit_label_encoder(df, COMPACT_CATEGORICALS), state_path, "vocabulary")
     enc = ft.apply_label_encoder(df, vocab, COMPACT_CATEGORICALS)
     enc = enc.withColumns({f"{c}_selected": F.col(c) for c in selected})
     cols = ["impression_id", "user_id", "adgroup_id", "split", "label", *COMPACT_CATEGORICALS, *COMPACT_NUMERICS,
@@ -198,14 +206,16 @@ def compact_features(dataset: DataFrame, k: int = 3):
 def wide_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide features of the sampled dataset; vocabulary and scalers are saved as tables."""
     dataset = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir))
-    feats, state = wide_features(dataset)
-    save_state(state, output_path(spark, data_dir, "wide_feature_state"))
+    path = output_path(spark, data_dir, "wide_feature_state")
+    feats, state = wide_features(dataset, state_path=path)
+    save_state({k: v for k, v in state.items() if k != "vocabulary"}, path)
     return write_and_reload(spark, feats, output_path(spark, data_dir, "wide_features"))
 
 
 def compact_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact features of the sampled dataset; fitted state is saved as tables."""
     dataset = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir))
-    feats, state, _ = compact_features(dataset)
-    save_state(state, output_path(spark, data_dir, "compact_feature_state"))
+    path = output_path(spark, data_dir, "compact_feature_state")
+    feats, state, _ = compact_features(dataset, state_path=path)
+    save_state({k: v for k, v in state.items() if k != "vocabulary"}, path)
     return write_and_reload(spark, feats, output_path(spark, data_dir, "compact_features"))
