@@ -78,7 +78,8 @@ def draw_from_pool(requests: DataFrame, pool: DataFrame, exclusions: DataFrame |
     req = req.filter(F.col("pool_size") > 0)
     done_parts, pending = [], req
     for i, k in enumerate(attempts):
-        got = _attempt_round(pending, pool, keys, exclusions, n, f"{tag}-{i}" if i else tag, k, seed)
+        # The round's hits feed both the finished and the pending requests: compute them once.
+        got = _attempt_round(pending, pool, keys, exclusions, n, f"{tag}-{i}" if i else tag, k, seed).persist()
         full = got.groupBy("request_id").agg(F.count(F.lit(1)).alias("_got")).filter(F.col("_got") >= n).select("request_id")
         done_parts.append(got.join(full, "request_id", "left_semi").select(*OUT_COLS))
         pending = pending.join(full, "request_id", "left_anti")
