@@ -190,3 +190,57 @@ def draw_per_item_pool(requests: DataFrame, pool: DataFrame, key_cols, tag: str,
     pick = (requests.join(sizes, "item_id")
             .withColumn("pos", (F.floor(uniform(tag, *key_cols, seed=seed) * F.col("_size")) + 1).cast("int")))
     return pick.join(pool.select("item_id", "pos", F.col("neighbor_id").alias("negative_item_id")), ["item_id", "pos"])
+
+
+STRATEGIES = ("random", "similarity_based", "popularity_based", "hybrid")
+
+
+def sample_negatives(requests: DataFrame, strategy: str, exclusions: DataFrame | None, n: int = 1, *,
+                     items: DataFrame | None = None, neighbors: DataFrame | None = None,
+                     band: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+    """Negatives by strategy name: 'similarity_based', 'popularity_based', 'hybrid' or 'random'.
+
+    Any other name warns and draws at random. ``items`` (a table with ``adgroup_id``) serves
+    random draws, ``neighbors`` (cosine join output) similarity draws and ``band``
+    (popularity band output) popularity draws; an empty band falls back to random.
+    """
+    import warnings
+    if strategy not in STRATEGIES:
+        warnings.warn(f"unknown negative sampling strategy {strategy!r}; drawing at random")
+        strategy = "random"
+    if strategy == "similarity_based":
+        return similar_negatives(requests, neighbors, exclusions, n, seed=seed)
+    if strategy == "popularity_based":
+        if band is None or band.isEmpty():
+            return random_negatives(requests, items, exclusions, n, seed=seed)
+        return popular_negatives(requests, band, exclusions, n, seed=seed)
+    if strategy == "hybrid":
+        return hybrid_negatives(similar_negatives(requests, neighbors, exclusions, 2 * n, seed=seed),
+                                popular_negatives(requests, band, exclusions, 2 * n, seed=seed), n, seed=seed)
+    return random_negatives(requests, items, exclusions, n, seed=seed)
+
+
+def negative_rows(df: DataFrame, negatives: DataFrame, key: str = "impression_id", item_col: str = "adgroup_id",
+                  items: DataFrame | None = None, item_cols=()) -> DataFrame:
+    """Label-0 copies of the positive rows of ``df``, one per drawn negative, joined back on the row key.
+
+    The copy keeps the positive row's other columns; with ``items`` the listed item
+    attributes ``item_cols`` are refreshed from the negative item's own row.
+    """
+    drawn = negatives.select(F.col("request_id").alias(key), "negative_item_id")
+    rows = df.filter(F.col("label") == 1).join(drawn, key)
+    if items is not None and item_cols:
+        fresh = items.select(F.col(item_col).alias("negative_item_id"), *[F.col(c).alias(f"_new_{c}") for c in item_cols])
+        rows = rows.join(fresh, "negative_item_id", "left").withColumns({c: F.col(f"_new_{c}") for c in item_cols}) \
+                   .drop(*[f"_new_{c}" for c in item_cols])
+    return rows.withColumn("label", F.lit(0).cast(df.schema["label"].dataType))
+
+
+def adaptive_negatives(requests: DataFrame, ratios: DataFrame, strategy: str, exclusions: DataFrame | None,
+                       run_id: int, **sources) -> DataFrame:
+    """Negatives with n = max(1, floor(ratio)) from the latest epoch of ``run_id`` in ``ratios``
+    (the output of ``history.adaptive_ratio``); raises when the run has no history."""
+    last = ratios.filter(F.col("run_id") == run_id).orderBy(F.col("epoch").desc()).select("n").first()
+    if last is None:
+        raise ValueError(f"no ratio history for run {run_id}")
+    return sample_negatives(requests, strategy, exclusions, int(last["n"]), **sources)

@@ -158,3 +158,27 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day("time_stamp").alias("d")).first().d == 20170513
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_exact_sample_size_and_union(spark):
+    from clickforge.operators.splits import sample_exact, union_splits
+    df = spark.createDataFrame([(i, i % 3) for i in range(1001)], "impression_id long, label int")
+    assert sample_exact(df, "impression_id", 0.1).count() == 100
+    a = sorted(map(tuple, sample_exact(df.repartition(5), "impression_id", 0.1, rows_per_bucket=7).collect()))
+    assert a == sorted(map(tuple, sample_exact(df, "impression_id", 0.1).collect()))
+    u = union_splits(df.limit(2), spark.createDataFrame([(5,)], "impression_id long"))
+    assert u.count() == 3 and u.columns == ["impression_id", "label"]
+
+
+def test_sample_negatives_dispatch_and_rows(spark):
+    import warnings
+    items = spark.createDataFrame([(i,) for i in range(1, 6)], "adgroup_id long")
+    req = spark.createDataFrame([(10, 7, 1)], "request_id long, user_id long, item_id long")
+    excl = spark.createDataFrame([(7, 1), (7, 2)], "user_id long, item_id long")
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        got = ng.sample_negatives(req, "no_such_strategy", excl, 2, items=items).collect()
+    assert caught and len(got) == 2 and {r.negative_item_id for r in got} <= {3, 4, 5}
+    rows = spark.createDataFrame([(10, 7, 1, 1, "p")], "impression_id long, user_id long, adgroup_id long, label int, pid string")
+    neg = ng.negative_rows(rows, spark.createDataFrame(got))
+    assert neg.count() == 2 and {r.label for r in neg.collect()} == {0}
