@@ -229,3 +229,19 @@ def sampled_dataset(spark: SparkSession, data_dir: str, fraction: float = SAMPLE
     out = spark.read.parquet(path)
     write_table(agg.label_summary(out), output_path(spark, data_dir, "sampled_dataset_summary"))
     return out
+
+
+def user_interest_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, maps category -> actions and brand -> actions over the whole behaviour log.
+
+    This is the map form of the category and brand count tables. Map keys cannot be
+    NULL, so actions without a category or brand count only in the long tables. Each
+    map holds one entry per distinct value of the user, bounded by the catalogue.
+    """
+    behaviors = tb.behaviors(spark, data_dir)
+
+    def as_map(key: str, out: str) -> DataFrame:
+        counts = agg.user_key_counts(behaviors.filter(F.col(key).isNotNull()), key)
+        return counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct(key, "n"))).alias(out))
+
+    return as_map("cate", "category_counts").join(as_map("brand", "brand_counts"), "user_id", "full_outer")

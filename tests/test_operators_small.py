@@ -182,3 +182,14 @@ def test_sample_negatives_dispatch_and_rows(spark):
     rows = spark.createDataFrame([(10, 7, 1, 1, "p")], "impression_id long, user_id long, adgroup_id long, label int, pid string")
     neg = ng.negative_rows(rows, spark.createDataFrame(got))
     assert neg.count() == 2 and {r.label for r in neg.collect()} == {0}
+
+
+def test_user_interest_maps_round_trip(spark, data_root):
+    import os
+    from clickforge.plans import datasets
+    folder = os.path.join(data_root, "odd")
+    maps = datasets.user_interest_maps(spark, folder)
+    back = maps.select("user_id", F.explode("category_counts").alias("cate", "n"))
+    want = datasets.user_category_counts(spark, folder).filter(F.col("cate").isNotNull())
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+    assert maps.count() == maps.select("user_id").distinct().count()
