@@ -1,9 +1,9 @@
 """Feature jobs: price scaling, vocabularies, ANOVA selection, crosses, hashes, and the
 wide and compact feature sets built from a split dataset.
 
-Statistics are fitted on train rows only (vocabularies of the default encoder see
-train and test, as the original pipeline does; ``train_only_label_encode`` is the
-leakage-free variant). Fitted state is written as tables that later jobs reload.
+Statistics are fitted on train rows only, except the default vocabularies, which see
+train and test rows so that every test value has a code (``train_only_label_encode``
+is the leakage-free variant with a spare code for unseen values). Fitted state is written as tables that later jobs reload.
 """
 
 from __future__ import annotations
