@@ -29,3 +29,18 @@ def cross(a, b, code_default: int = -1) -> Column:
     fa = F.coalesce(F.col(a).cast("bigint"), F.lit(code_default).cast("bigint"))
     fb = F.coalesce(F.col(b).cast("bigint"), F.lit(code_default).cast("bigint"))
     return F.concat(int_text(fa), F.lit("_"), int_text(fb))
+
+
+def project(df: DataFrame, keep=(), drop=("noclk",), keep_suffix: str = "_selected") -> DataFrame:
+    """Drop ``drop`` columns when present; with ``keep``, keep those that exist plus every
+    column ending in ``keep_suffix``."""
+    out = df.drop(*[c for c in drop if c in df.columns])
+    if keep:
+        cols = [c for c in out.columns if c in set(keep) or c.endswith(keep_suffix)]
+        out = out.select(*cols)
+    return out
+
+
+def filter_label(df: DataFrame, value: int, label: str = "label") -> DataFrame:
+    """Rows with the given label (1 for positives, 0 for negatives)."""
+    return df.filter(F.col(label) == F.lit(value))
