@@ -4,7 +4,8 @@ current while their logs arrive as files.
 Each job reads its log with Structured Streaming's file source and an explicit schema,
 keeps progress in a checkpoint under the shared folder, and processes whatever is
 available (a restart resumes after the last committed batch). No watermark is set,
-so late or out-of-order rows are never dropped.
+so late or out-of-order rows are never dropped. Keyed state is folded batch by batch
+(see ``streaming.merge``).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from clickforge.operators.aggregates import PROFILE_COLUMNS
 from clickforge.plans.datasets import IMPRESSIONS_TABLE_SCHEMA, PROFILE_SCHEMA, canonical_impressions
 from clickforge.sources import tables as tb
 from clickforge.sources.storage import output_path
-from clickforge.streaming.merge import key_bucket, rewrite_buckets, run_available, write_partial
+from clickforge.streaming.merge import fold_state, key_bucket, path_exists, publish_buckets, run_available
 
 BUCKETS = 64
 
@@ -34,7 +35,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None
 
 def _paths(spark: SparkSession, data_dir: str, job: str) -> dict:
     root = output_path(spark, data_dir, os.path.join("streams", job))
-    return {k: os.path.join(root, k) for k in ("checkpoint", "table", "partials")}
+    return {k: os.path.join(root, k) for k in ("checkpoint", "table", "state")}
 
 
 def impressions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,40 +48,40 @@ def impressions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_batch(spark: SparkSession, p: dict):
-    counts_path, cates_path, brands_path = (os.path.join(p["partials"], k) for k in ("counts", "cates", "brands"))
+    counts_path, cates_path, brands_path = (os.path.join(p["state"], k) for k in ("counts", "cates", "brands"))
+    tag_cols = [f"{t}_count" for t in BEHAVIOR_TAGS]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("bucket", key_bucket("user_id", BUCKETS))
         counts = b.groupBy("bucket", "user_id").agg(
             F.count(F.lit(1)).alias("total_actions"),
             *[F.count_if(F.col("btag") == F.lit(t)).alias(f"{t}_count") for t in BEHAVIOR_TAGS],
-            F.max("time_stamp").alias("max_ts"))
-        write_partial(counts, counts_path, batch_id)
-        write_partial(b.filter(F.col("cate").isNotNull()).select("bucket", "user_id", "cate").distinct(), cates_path, batch_id)
-        write_partial(b.filter(F.col("brand").isNotNull()).select("bucket", "user_id", "brand").distinct(), brands_path, batch_id)
-        touched = [r["bucket"] for r in spark.read.parquet(counts_path).filter(F.col("batch_id") == batch_id)
-                   .select("bucket").distinct().collect()]
-
-        def recompute(bks):
-            c = spark.read.parquet(counts_path).filter(F.col("bucket").isin(bks))
-            tot = c.groupBy("bucket", "user_id").agg(
-                *[F.sum(x).alias(x) for x in ("total_actions", *[f"{t}_count" for t in BEHAVIOR_TAGS])],
-                F.max("max_ts").alias("max_ts"))
-            uc = (spark.read.parquet(cates_path).filter(F.col("bucket").isin(bks)).select("user_id", "cate").distinct()
-                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_cates_count")))
-            ub = (spark.read.parquet(brands_path).filter(F.col("bucket").isin(bks)).select("user_id", "brand").distinct()
-                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_brands_count")))
-            j = tot.join(uc, "user_id", "left").join(ub, "user_id", "left")
-            total = F.col("total_actions")
-            return j.select(
-                "user_id", total.cast("bigint").alias("total_actions"),
-                *[F.col(f"{t}_count").cast("bigint").alias(f"{t}_count") for t in BEHAVIOR_TAGS],
-                F.coalesce("unique_cates_count", F.lit(0)).cast("bigint").alias("unique_cates_count"),
-                F.coalesce("unique_brands_count", F.lit(0)).cast("bigint").alias("unique_brands_count"),
-                F.greatest(F.col("max_ts"), F.lit(0).cast("bigint")).alias("last_action_time"),
-                (F.col("buy_count") / total).alias("buy_rate"), (F.col("cart_count") / total).alias("cart_rate"),
-                (F.col("fav_count") / total).alias("fav_rate"), "bucket")
-        rewrite_buckets(spark, p["table"], touched, recompute)
+            F.max("time_stamp").alias("max_ts")).persist()
+        touched = [r["bucket"] for r in counts.select("bucket").distinct().collect()]
+        if not touched:
+            counts.unpersist()
+            return
+        sums = lambda df: df.groupBy("bucket", "user_id").agg(
+            *[F.sum(c).alias(c) for c in ("total_actions", *tag_cols)], F.max("max_ts").alias("max_ts"))
+        tot = fold_state(spark, counts_path, batch_id, touched, counts, sums)
+        cates = fold_state(spark, cates_path, batch_id, touched,
+                           b.filter(F.col("cate").isNotNull()).select("bucket", "user_id", "cate"), lambda df: df.distinct())
+        brands = fold_state(spark, brands_path, batch_id, touched,
+                            b.filter(F.col("brand").isNotNull()).select("bucket", "user_id", "brand"), lambda df: df.distinct())
+        counts.unpersist()
+        uc = cates.groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_cates_count"))
+        ub = brands.groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_brands_count"))
+        j = tot.join(uc, "user_id", "left").join(ub, "user_id", "left")
+        total = F.col("total_actions")
+        profile = j.select(
+            "user_id", total.cast("bigint").alias("total_actions"),
+            *[F.col(c).cast("bigint").alias(c) for c in tag_cols],
+            F.coalesce("unique_cates_count", F.lit(0)).cast("bigint").alias("unique_cates_count"),
+            F.coalesce("unique_brands_count", F.lit(0)).cast("bigint").alias("unique_brands_count"),
+            F.greatest(F.col("max_ts"), F.lit(0).cast("bigint")).alias("last_action_time"),
+            (F.col("buy_count") / total).alias("buy_rate"), (F.col("cart_count") / total).alias("cart_rate"),
+            (F.col("fav_count") / total).alias("fav_rate"), "bucket")
+        publish_buckets(profile, p["table"])
     return merge
 
 
@@ -100,35 +101,27 @@ def behavior_profile_stream(spark: SparkSession, data_dir: str, max_files: int |
 def popularity_stream_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep item popularity current: clicks seen so far per ad replace the stored counts."""
     p = _paths(spark, data_dir, "popularity")
-    counts_path = os.path.join(p["partials"], "clicks")
+    clicks_path = os.path.join(p["state"], "clicks")
     stored = tb.read_table(spark, data_dir, "item_popularity").withColumn("bucket", key_bucket("item_id", BUCKETS))
 
-    def recompute(bks):
-        clicks = (spark.read.parquet(counts_path).filter(F.col("bucket").isin(bks))
-                  .groupBy("item_id").agg(F.sum("n").alias("_new")))
-        old = stored.filter(F.col("bucket").isin(bks)).select("item_id", F.col("popularity").alias("_old"))
-        merged = old.join(clicks, "item_id", "full_outer")
-        return merged.select("item_id", F.coalesce("_new", "_old").cast("bigint").alias("popularity"),
-                             key_bucket("item_id", BUCKETS).alias("bucket"))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         clicks = (batch.filter(F.col("label") == 1).groupBy(F.col("adgroup_id").alias("item_id"))
-                  .agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", key_bucket("item_id", BUCKETS)))
-        write_partial(clicks, counts_path, batch_id)
-        first = batch_id == 0 or not _exists(spark, p["table"])
-        touched = list(range(BUCKETS)) if first else [
-            r["bucket"] for r in spark.read.parquet(counts_path).filter(F.col("batch_id") == batch_id)
-            .select("bucket").distinct().collect()]
-        rewrite_buckets(spark, p["table"], touched, recompute)
+                  .agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", key_bucket("item_id", BUCKETS))).persist()
+        first = not path_exists(spark, p["table"])
+        touched = list(range(BUCKETS)) if first else [r["bucket"] for r in clicks.select("bucket").distinct().collect()]
+        if not touched:
+            clicks.unpersist()
+            return
+        seen = fold_state(spark, clicks_path, batch_id, touched, clicks,
+                          lambda df: df.groupBy("bucket", "item_id").agg(F.sum("n").alias("n")))
+        clicks.unpersist()
+        old = stored.filter(F.col("bucket").isin(touched)).select("bucket", "item_id", F.col("popularity").alias("_old"))
+        merged = old.join(seen.withColumnRenamed("n", "_new"), ["bucket", "item_id"], "full_outer")
+        publish_buckets(merged.select("item_id", F.coalesce("_new", "_old").cast("bigint").alias("popularity"), "bucket"),
+                        p["table"])
 
     stream = _stream(spark, data_dir, "ad_impressions", max_files)
     run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", p["checkpoint"]))
-    if not _exists(spark, p["table"]):
+    if not path_exists(spark, p["table"]):
         return stored.select("item_id", "popularity")
     return spark.read.parquet(p["table"]).select("item_id", "popularity")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -1,16 +1,17 @@
 """Exactly-once merges of micro-batches into keyed tables.
 
-A micro-batch first writes its pre-aggregated partials under its own batch id, with
-dynamic partition overwrite, so a replayed batch replaces its earlier attempt instead
-of adding to it. The keyed table is stored in hash buckets of the key; after each
-batch only the buckets that hold keys of that batch are recomputed from the partials
-and overwritten, which updates rows by key without rewriting the whole table.
+State lives in hash buckets of the key and in versions named by the last batch they
+include (``through=<batch id>``). A micro-batch reads, for the buckets its rows touch,
+the latest state version *before* itself, folds in its own pre-aggregated rows, and
+writes the result as version ``through=<its id>``. A replayed batch therefore reads the
+same earlier state and writes the same version again, so nothing is counted twice,
+and each batch's work is proportional to the state of the buckets it touches rather
+than to the whole history. Published tables are rewritten bucket by bucket (dynamic
+partition overwrite), which updates rows by key without rewriting the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +20,34 @@ def key_bucket(col: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def write_partial(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's partial under ``batch_id`` (replacing an earlier attempt of that batch)."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def state_before(spark: SparkSession, path: str, batch_id: int, buckets: list[int]) -> DataFrame | None:
+    """Latest state version written by a batch before ``batch_id``, for the given buckets."""
+    if not path_exists(spark, path):
+        return None
+    versions = spark.read.parquet(path).filter((F.col("through") < batch_id) & F.col("bucket").isin(buckets))
+    # One row per bucket: bounded by the bucket count, so it is broadcast.
+    latest = versions.groupBy("bucket").agg(F.max("through").alias("through"))
+    return versions.join(F.broadcast(latest), ["bucket", "through"]).drop("through")
+
+
+def fold_state(spark: SparkSession, path: str, batch_id: int, buckets: list[int], delta: DataFrame, fold) -> DataFrame:
+    """Write ``fold(previous state union delta)`` as version ``through=batch_id`` and return it."""
+    prev = state_before(spark, path, batch_id, buckets)
+    both = delta if prev is None else prev.unionByName(delta.select(*prev.columns))
+    target = f"{path}/through={batch_id}"
+    fold(both).write.mode("overwrite").partitionBy("bucket").parquet(target)
+    return spark.read.parquet(target)
 
 
-def rewrite_buckets(spark: SparkSession, table_path: str, touched: list[int], recompute: Callable[[list[int]], DataFrame]) -> None:
-    """Overwrite the table's buckets ``touched`` with ``recompute(touched)`` (which must carry ``bucket``)."""
-    if not touched:
-        return
-    (recompute(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def publish_buckets(df: DataFrame, table_path: str) -> None:
+    """Overwrite the table's buckets present in ``df`` (which carries ``bucket``)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("bucket").parquet(table_path))
 
 

@@ -49,3 +49,21 @@ def test_popularity_stream_restarts(spark, data_root):
 
 def test_impressions_stream_restarts(spark, data_root):
     _run_in_two_steps(spark, data_root, "ad_impressions", jobs.impressions_stream_ingest, "ingest_impressions")
+
+
+def test_replayed_batch_counts_once(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from clickforge.sources import tables as tb
+    src = _odd(data_root)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = {k: os.path.join(scratch, k) for k in ("checkpoint", "table", "state")}
+    merge = jobs._profile_batch(spark, paths)
+    log = tb.behaviors(spark, src)
+    first, second = log.filter(F.col("time_stamp") % 2 == 0), log.filter(F.col("time_stamp") % 2 == 1)
+    merge(first, 0)
+    merge(second, 1)
+    merge(second, 1)  # a replay after a failure: the same batch id again
+    got = spark.read.parquet(paths["table"]).select(*[c for c in jobs.PROFILE_COLUMNS])
+    want = duck(src).execute(SQL["behavior_profile_job"]).fetchall()
+    assert bag(got.collect()) == bag(want)
