@@ -58,6 +58,19 @@ def behavior_profile(behaviors: DataFrame, before_ts: int | None = None, approxi
     return _finish_profile(agg)
 
 
+def profile_from_counts(behaviors: DataFrame, cate_counts: DataFrame, brand_counts: DataFrame) -> DataFrame:
+    """The behaviour profile with its distinct counts taken from per-(user, key) count tables.
+
+    When those tables are built anyway, this replaces the row expansion of two exact
+    distinct counts by one plain aggregation of the log and two small per-user counts.
+    """
+    base = behaviors.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_actions"), *_tag_counts(),
+                                            F.max("time_stamp").alias("max_ts"))
+    uc = cate_counts.groupBy("user_id").agg(F.count("cate").alias("unique_cates_count"))
+    ub = brand_counts.groupBy("user_id").agg(F.count("brand").alias("unique_brands_count"))
+    return _finish_profile(base.join(uc, "user_id").join(ub, "user_id"))
+
+
 def user_key_counts(behaviors: DataFrame, key: str) -> DataFrame:
     """Actions per (user, key) over every tag; NULL keys form one group per user."""
     return behaviors.groupBy("user_id", key).agg(F.count(F.lit(1)).alias("n"))

@@ -79,9 +79,10 @@ def behavior_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     behaviors = tb.behaviors(spark, data_dir)
     if behaviors is None:
         return spark.createDataFrame([], PROFILE_SCHEMA)
-    write_table(agg.user_key_counts(behaviors, "cate"), output_path(spark, data_dir, "user_category_counts"))
-    write_table(agg.user_key_counts(behaviors, "brand"), output_path(spark, data_dir, "user_brand_counts"))
-    return write_and_reload(spark, agg.behavior_profile(behaviors), output_path(spark, data_dir, "behavior_profile"))
+    cates = write_and_reload(spark, agg.user_key_counts(behaviors, "cate"), output_path(spark, data_dir, "user_category_counts"))
+    brands = write_and_reload(spark, agg.user_key_counts(behaviors, "brand"), output_path(spark, data_dir, "user_brand_counts"))
+    profile = agg.profile_from_counts(behaviors, cates, brands)
+    return write_and_reload(spark, profile, output_path(spark, data_dir, "behavior_profile"))
 
 
 def behavior_profile_before_cutoff(spark: SparkSession, data_dir: str, test_day: int = TEST_DAY) -> DataFrame:
