@@ -39,15 +39,24 @@ def state_before(spark: SparkSession, path: str, batch_id: int, buckets: list[in
 def fold_state(spark: SparkSession, path: str, batch_id: int, buckets: list[int], delta: DataFrame, fold) -> DataFrame:
     """Write ``fold(previous state union delta)`` as version ``through=batch_id`` and return it."""
     prev = state_before(spark, path, batch_id, buckets)
-    both = delta if prev is None else prev.unionByName(delta.select(*prev.columns))
+    # The delta is folded on its full key first, so raw rows are combined map-side and a
+    # hot key never sends its raw rows through one task.
+    folded = fold(delta)
+    if prev is None:
+        merged = folded.repartition("bucket")
+    else:
+        # Shuffle state and folded delta on the bucket alone: the fold's grouping (bucket
+        # first) needs no further exchange, and each bucket is written by one task.
+        merged = fold(prev.unionByName(folded.select(*prev.columns)).repartition("bucket"))
     target = f"{path}/through={batch_id}"
-    fold(both).write.mode("overwrite").partitionBy("bucket").parquet(target)
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
     return spark.read.parquet(target)
 
 
 def publish_buckets(df: DataFrame, table_path: str) -> None:
-    """Overwrite the table's buckets present in ``df`` (which carries ``bucket``)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite the table's buckets present in ``df`` (which carries ``bucket``), one
+    writing task per bucket."""
+    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("bucket").parquet(table_path))
 
 
