@@ -15,6 +15,9 @@ from pyspark.sql import Window
 from clickforge.config import HASH_BUCKETS, SEED
 from clickforge.functions.columns import int_text
 from clickforge.functions.hashing import hash_bucket
+from clickforge.operators.ranking import global_row_number
+
+INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
 
 
 def weighted_values(rows: DataFrame, value: Column) -> DataFrame:
@@ -71,25 +74,53 @@ def stack_features(df: DataFrame, cols, numeric=True) -> DataFrame:
     parts = []
     for c in cols:
         t = df.schema[c].dataType.simpleString()
-        is_num = numeric and t in ("bigint", "int", "smallint", "tinyint")
+        is_num = numeric and t in INTEGER_TYPES
         num = F.col(c).cast("bigint") if is_num else F.lit(None).cast("bigint")
         txt = int_text(c) if is_num else F.col(c).cast("string")
         parts.append(F.struct(F.lit(c).alias("feature"), num.alias("num"), txt.alias("txt")))
     return df.select(F.inline(F.array(*parts)))
 
 
-def fit_label_encoder(df: DataFrame, cols, spare: bool = False) -> DataFrame:
+# Range buckets per feature when ranking a vocabulary: the ranking runs on this many
+# tasks per feature, so a vocabulary of user ids is never sorted by one task.
+VOCAB_BUCKETS = 256
+
+
+def _order_key(num: Column, txt: Column) -> Column:
+    """A bigint that never decreases along the vocabulary order: the number itself, or for
+    text the first seven UTF-8 bytes read as a big-endian integer (strings compare by bytes)."""
+    prefix = F.rpad(F.substring(F.hex(txt), 1, 14), 14, "0")
+    return F.coalesce(num, F.conv(prefix, 16, 10).cast("bigint"))
+
+
+def fit_label_encoder(df: DataFrame, cols, spare: bool = False, buckets: int = VOCAB_BUCKETS) -> DataFrame:
     """Vocabulary (feature, value, code): 0-based positions among each feature's distinct
     values, sorted numerically for integer features and by code point for text.
 
     With ``spare``, each feature also gets a row with NULL value and code k (its number
     of values) for values first seen after fitting. Distinct values are found with
-    map-side partial aggregation, so only the vocabulary is shuffled and ranked.
+    map-side partial aggregation, so only the vocabulary is shuffled. Positions are
+    exact: each feature's values are cut into ``buckets`` ordered ranges at approximate
+    quantiles of an order key, ranked within (feature, range), and offset by the sizes
+    of the earlier ranges (a table of features x buckets counts).
     """
-    distinct = stack_features(df, cols).distinct()
-    w = Window.partitionBy("feature").orderBy(F.col("num").asc_nulls_last(), F.col("txt"))
-    vocab = distinct.select("feature", F.col("txt").alias("value"),
-                            (F.row_number().over(w) - 1).cast("bigint").alias("code"))
+    numeric = [c for c in cols if df.schema[c].dataType.simpleString() in INTEGER_TYPES]
+    distinct = stack_features(df, cols).distinct().withColumn("_key", _order_key(F.col("num"), F.col("txt")))
+    if buckets > 1:
+        fracs = ", ".join(repr(i / buckets) for i in range(1, buckets))
+        # At most features x (buckets - 1) boundaries: a size fixed by the parameters, so broadcast.
+        bounds = distinct.groupBy("feature").agg(
+            F.expr(f"percentile_approx(_key, array({fracs}), 10000)").alias("_bounds"))
+        keyed = distinct.join(F.broadcast(bounds), "feature")
+        in_range = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_key")))
+    else:
+        keyed, in_range = distinct, F.lit(0)
+    # A missing value sorts last in an integer feature and first in a text feature.
+    missing = F.when(F.col("feature").isin(*numeric), F.lit(buckets)).otherwise(F.lit(-1)) if numeric else F.lit(-1)
+    bucket = F.when(F.col("_key").isNotNull(), in_range).otherwise(missing)
+    ranked = global_row_number(keyed, ["feature"], bucket, [F.col("num").asc_nulls_last(), F.col("txt")],
+                               buckets + 2, out="_pos")
+    vocab = ranked.select("feature", F.col("txt").alias("value"), (F.col("_pos") - 1).cast("bigint").alias("code"))
     if spare:
         extra = vocab.groupBy("feature").agg(F.count(F.lit(1)).cast("bigint").alias("code")) \
                      .select("feature", F.lit(None).cast("string").alias("value"), "code")
