@@ -13,7 +13,7 @@ from clickforge.operators import history as hs
 from clickforge.operators import metrics as mt
 from clickforge.operators import negatives as ng
 from clickforge.operators.sequences import behavior_sequences
-from clickforge.operators.similarity import cosine_join, popularity_band_join
+from clickforge.operators.similarity import approx_cosine_join, cosine_join, popularity_band_join
 from clickforge.operators.splits import split_by_day, stratified_quotas, stratified_split
 from clickforge.sources.tables import RAW_SCHEMAS, read_csv
 
@@ -128,6 +128,37 @@ def test_similar_negative_uses_ranked_items(spark):
     assert [r.negative_item_id for r in got] == [3]
 
 
+def test_blocked_joins_with_a_hot_key_match_brute_force(spark):
+    # Twenty copies of one direction share every band key; tiny blocks force sub-blocks and
+    # shared groups. A zero vector and a scaled copy are included.
+    import numpy as np
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=8)
+    vecs = [base + rng.normal(scale=1e-3, size=8) for _ in range(20)] + [rng.normal(size=8) for _ in range(12)]
+    vecs += [np.zeros(8), 5.0 * base]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vecs)]
+    items = spark.createDataFrame(rows, "item_id long, embedding array<double>")
+    queries = items.filter("item_id % 3 = 0")
+    brute = {}
+    for qi, qv in rows:
+        if qi % 3:
+            continue
+        for ii, iv in rows:
+            nq, ni = np.linalg.norm(qv), np.linalg.norm(iv)
+            if qi != ii and nq > 0 and ni > 0:
+                c = float(np.dot(qv, iv) / (nq * ni))
+                if round(c, 9) >= 0.7:
+                    brute[(qi, ii)] = c
+    exact = {(r.item_id, r.neighbor_id): r.cosine for r in cosine_join(queries, items, block_rows=4).collect()}
+    assert exact.keys() == brute.keys()
+    assert all(abs(exact[k] - brute[k]) < 1e-9 for k in brute)
+    approx = approx_cosine_join(queries, items, block_rows=4).collect()
+    got = {(r.item_id, r.neighbor_id): r.cosine for r in approx}
+    assert len(got) == len(approx) and got.keys() <= brute.keys()
+    hot = {k for k in brute if k[0] < 20 and k[1] < 20}
+    assert hot <= got.keys()
+
+
 def test_adaptive_ratio(spark):
     h = spark.createDataFrame([(1, e, a) for e, a in enumerate([0.60, 0.59, 0.60, 0.65], 1)], "run_id long, epoch int, val_auc double")
     rows = sorted(hs.adaptive_ratio(h).collect(), key=lambda r: r.epoch)
