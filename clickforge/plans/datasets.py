@@ -180,8 +180,12 @@ COMPLETE_COLUMNS = (
 
 
 def complete_dataset_frame(impressions: DataFrame, users: DataFrame, ads: DataFrame, profile: DataFrame | None,
-                           test_day: int = TEST_DAY) -> DataFrame:
-    """Every impression up to the test day with user, ad and behaviour columns, split 80/20 by label."""
+                           test_day: int = TEST_DAY, stage=None) -> DataFrame:
+    """Every impression up to the test day with user, ad and behaviour columns, split 80/20 by label.
+
+    ``stage``, when given, takes the joined rows and returns them written (see ``staged``):
+    the split reads its input three times, and should not redo the joins each time.
+    """
     rows = impressions.filter(up_to_day(test_day))
     joined = attach_behavior(enrich(rows, users, ads), profile)
     if profile is None:
@@ -189,6 +193,8 @@ def complete_dataset_frame(impressions: DataFrame, users: DataFrame, ads: DataFr
         joined = joined.withColumn("last_action_time", F.lit(None).cast("bigint"))
         joined = joined.withColumns({c: F.lit(0.0) for c in agg.PROFILE_COLUMNS[9:]})
     joined = joined.withColumn("date", utc_day("time_stamp")).select(*COMPLETE_COLUMNS)
+    if stage is not None:
+        joined = stage(joined)
     return stratified_split(joined, "impression_id")
 
 
@@ -197,7 +203,7 @@ def complete_dataset(spark: SparkSession, data_dir: str, test_day: int = TEST_DA
     behaviors = tb.behaviors(spark, data_dir)
     profile = agg.behavior_profile(behaviors) if behaviors is not None else None
     df = complete_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir),
-                                profile, test_day)
+                                profile, test_day, stage=staged(spark, data_dir, "complete_dataset_rows"))
     path = output_path(spark, data_dir, "complete_dataset")
     write_splits(df, path)
     out = spark.read.parquet(path)
@@ -210,21 +216,39 @@ SAMPLED_COLUMNS = ("impression_id", "user_id", "adgroup_id", "pid", "label", *US
 
 
 def sampled_dataset_frame(impressions: DataFrame, users: DataFrame, ads: DataFrame, fraction: float = SAMPLE_FRACTION,
-                          test_day: int = TEST_DAY, seed: int = SEED) -> DataFrame:
-    """Sample impressions by id before the joins, fill attributes, drop later days, split 80/20."""
+                          test_day: int = TEST_DAY, seed: int = SEED, stage=None) -> DataFrame:
+    """Sample impressions by id before the joins, fill attributes, drop later days, split 80/20.
+
+    ``stage`` works as in ``complete_dataset_frame``."""
     sample = sample_fraction(impressions.filter(up_to_day(test_day)), ["impression_id"], fraction, seed=seed)
     joined = enrich(sample, users, ads)
     filled = fill_codes(joined, [*USER_CODES, *AD_CODES])
     filled = filled.withColumn("pid", F.coalesce(F.col("pid"), F.lit("-1")))
     filled = fill_values(filled, {"price": 0.0}).select(*SAMPLED_COLUMNS)
+    if stage is not None:
+        filled = stage(filled)
     return stratified_split(filled, "impression_id", seed=seed)
 
 
+def staged(spark: SparkSession, data_dir: str, name: str):
+    """A step that writes rows as table ``name`` under the shared folder and continues from
+    the written table, so later passes read it instead of recomputing its lineage."""
+    return lambda df: write_and_reload(spark, df, output_path(spark, data_dir, name))
+
+
+def sampled_dataset_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The sampled, split dataset written once as table ``name``, for jobs that fit several
+    states on it (each fit would otherwise redo the sample, joins and split)."""
+    df = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir),
+                               stage=staged(spark, data_dir, f"{name}_rows"))
+    return write_and_reload(spark, df, output_path(spark, data_dir, name))
+
+
 def sampled_dataset(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
                     test_day: int = TEST_DAY) -> DataFrame:
     """Build the 10% dataset, write train and test (replacing earlier output) and a summary."""
     df = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir),
-                               fraction, test_day)
+                               fraction, test_day, stage=staged(spark, data_dir, "sampled_dataset_rows"))
     path = output_path(spark, data_dir, "sampled_dataset")
     write_splits(df, path)
     out = spark.read.parquet(path)

@@ -18,7 +18,7 @@ from clickforge.functions.dates import before_day, up_to_day
 from clickforge.operators import features as ft
 from clickforge.operators.aggregates import user_click_stats as click_stats
 from clickforge.operators.joins import enrich
-from clickforge.plans.datasets import sampled_dataset_frame, train_with_price
+from clickforge.plans.datasets import sampled_dataset_table, train_with_price
 from clickforge.sources import tables as tb
 from clickforge.sources.storage import output_path, save_state, write_and_reload
 
@@ -205,7 +205,7 @@ def compact_features(dataset: DataFrame, k: int = 3, state_path: str | None = No
 
 def wide_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide features of the sampled dataset; vocabulary and scalers are saved as tables."""
-    dataset = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir))
+    dataset = sampled_dataset_table(spark, data_dir, "wide_feature_dataset")
     path = output_path(spark, data_dir, "wide_feature_state")
     feats, state = wide_features(dataset, state_path=path)
     save_state({k: v for k, v in state.items() if k != "vocabulary"}, path)
@@ -214,7 +214,7 @@ def wide_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact features of the sampled dataset; fitted state is saved as tables."""
-    dataset = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir))
+    dataset = sampled_dataset_table(spark, data_dir, "compact_feature_dataset")
     path = output_path(spark, data_dir, "compact_feature_state")
     feats, state, _ = compact_features(dataset, state_path=path)
     save_state({k: v for k, v in state.items() if k != "vocabulary"}, path)
