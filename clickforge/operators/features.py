@@ -8,6 +8,8 @@ per impression.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -81,9 +83,9 @@ def stack_features(df: DataFrame, cols, numeric=True) -> DataFrame:
     return df.select(F.inline(F.array(*parts)))
 
 
-# Range buckets per feature when ranking a vocabulary: the ranking runs on this many
-# tasks per feature, so a vocabulary of user ids is never sorted by one task.
-VOCAB_BUCKETS = 256
+# Distinct values per ordered range when ranking a vocabulary: a feature with more values
+# is ranked in several ranges (tasks), so a vocabulary of user ids is never sorted by one task.
+VOCAB_RANGE_ROWS = 1_000_000
 
 
 def _order_key(num: Column, txt: Column) -> Column:
@@ -93,33 +95,39 @@ def _order_key(num: Column, txt: Column) -> Column:
     return F.coalesce(num, F.conv(prefix, 16, 10).cast("bigint"))
 
 
-def fit_label_encoder(df: DataFrame, cols, spare: bool = False, buckets: int = VOCAB_BUCKETS) -> DataFrame:
+def fit_label_encoder(df: DataFrame, cols, spare: bool = False, rows_per_range: int = VOCAB_RANGE_ROWS) -> DataFrame:
     """Vocabulary (feature, value, code): 0-based positions among each feature's distinct
     values, sorted numerically for integer features and by code point for text.
 
     With ``spare``, each feature also gets a row with NULL value and code k (its number
     of values) for values first seen after fitting. Distinct values are found with
     map-side partial aggregation, so only the vocabulary is shuffled. Positions are
-    exact: each feature's values are cut into ``buckets`` ordered ranges at approximate
-    quantiles of an order key, ranked within (feature, range), and offset by the sizes
-    of the earlier ranges (a table of features x buckets counts).
+    exact: a feature with more than about ``rows_per_range`` values is cut into ordered ranges
+    at approximate quantiles of an order key, ranked within (feature, range), and offset
+    by the sizes of the earlier ranges (a table of features x ranges counts).
     """
     numeric = [c for c in cols if df.schema[c].dataType.simpleString() in INTEGER_TYPES]
     distinct = stack_features(df, cols).distinct().withColumn("_key", _order_key(F.col("num"), F.col("txt")))
-    if buckets > 1:
-        fracs = ", ".join(repr(i / buckets) for i in range(1, buckets))
-        # At most features x (buckets - 1) boundaries: a size fixed by the parameters, so broadcast.
-        bounds = distinct.groupBy("feature").agg(
-            F.expr(f"percentile_approx(_key, array({fracs}), 10000)").alias("_bounds"))
-        keyed = distinct.join(F.broadcast(bounds), "feature")
-        in_range = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_key")))
+    # Estimated values per feature from one sketch pass (no shuffle): they only size the ranges.
+    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
+    sizes = {c: est[c] or 0 for c in cols}
+    ranges = max([math.ceil(n / rows_per_range) for n in sizes.values()], default=1)
+    if ranges > 1:
+        large = [f for f, n in sizes.items() if n > rows_per_range]
+        fracs = ", ".join(repr(i / ranges) for i in range(1, ranges))
+        # At most (features x ranges) boundaries, bounded by the data over rows_per_range: broadcast.
+        bounds = (distinct.filter(F.col("feature").isin(*large)).groupBy("feature")
+                  .agg(F.expr(f"percentile_approx(_key, array({fracs}), 10000)").alias("_bounds")))
+        keyed = distinct.join(F.broadcast(bounds), "feature", "left")
+        in_range = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
+            F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_key"))))
     else:
         keyed, in_range = distinct, F.lit(0)
     # A missing value sorts last in an integer feature and first in a text feature.
-    missing = F.when(F.col("feature").isin(*numeric), F.lit(buckets)).otherwise(F.lit(-1)) if numeric else F.lit(-1)
+    missing = F.when(F.col("feature").isin(*numeric), F.lit(ranges)).otherwise(F.lit(-1)) if numeric else F.lit(-1)
     bucket = F.when(F.col("_key").isNotNull(), in_range).otherwise(missing)
     ranked = global_row_number(keyed, ["feature"], bucket, [F.col("num").asc_nulls_last(), F.col("txt")],
-                               buckets + 2, out="_pos")
+                               ranges + 2, out="_pos")
     vocab = ranked.select("feature", F.col("txt").alias("value"), (F.col("_pos") - 1).cast("bigint").alias("code"))
     if spare:
         extra = vocab.groupBy("feature").agg(F.count(F.lit(1)).cast("bigint").alias("code")) \

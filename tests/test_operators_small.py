@@ -82,15 +82,15 @@ def test_label_encoder_sorts_numbers_as_numbers(spark):
     assert unseen.first().x == 3
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 256])
-def test_label_encoder_ranges_match_a_full_sort(spark, buckets):
+@pytest.mark.parametrize("rows_per_range", [1, 3, 10, 1000])
+def test_label_encoder_ranges_match_a_full_sort(spark, rows_per_range):
     # Text values share long prefixes, mix scripts and include the empty string and NULL;
     # integers include negatives, repeats and NULL. Codes must equal positions in a full sort.
     words = ["prefix_shared_a", "prefix_shared_b", "prefix_shared", "", "Zeta", "alpha", "éclair", "日本",
              "prefix_shared_a", None, "10", "9", "-1"]
     nums = [5, -3, 12, 0, 7, None, 12, -3, 1 << 40, -(1 << 40), 2, 2, 8]
     df = spark.createDataFrame(list(zip(words, nums)), "w string, n long")
-    vocab = {(r.feature, r.value): r.code for r in ft.fit_label_encoder(df, ["w", "n"], buckets=buckets).collect()}
+    vocab = {(r.feature, r.value): r.code for r in ft.fit_label_encoder(df, ["w", "n"], rows_per_range=rows_per_range).collect()}
     text = sorted({w for w in words if w is not None}, key=lambda w: w.encode("utf-8"))
     ints = sorted({n for n in nums if n is not None})
     expected = {("w", None): 0, **{("w", w): i + 1 for i, w in enumerate(text)},
