@@ -52,7 +52,8 @@ def _profile_batch(spark: SparkSession, p: dict):
     tag_cols = [f"{t}_count" for t in BEHAVIOR_TAGS]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("bucket", key_bucket("user_id", BUCKETS))
+        # The batch feeds three state folds: read its files once.
+        b = batch.withColumn("bucket", key_bucket("user_id", BUCKETS)).persist()
         counts = b.groupBy("bucket", "user_id").agg(
             F.count(F.lit(1)).alias("total_actions"),
             *[F.count_if(F.col("btag") == F.lit(t)).alias(f"{t}_count") for t in BEHAVIOR_TAGS],
@@ -60,6 +61,7 @@ def _profile_batch(spark: SparkSession, p: dict):
         touched = [r["bucket"] for r in counts.select("bucket").distinct().collect()]
         if not touched:
             counts.unpersist()
+            b.unpersist()
             return
         sums = lambda df: df.groupBy("bucket", "user_id").agg(
             *[F.sum(c).alias(c) for c in ("total_actions", *tag_cols)], F.max("max_ts").alias("max_ts"))
@@ -69,6 +71,7 @@ def _profile_batch(spark: SparkSession, p: dict):
         brands = fold_state(spark, brands_path, batch_id, touched,
                             b.filter(F.col("brand").isNotNull()).select("bucket", "user_id", "brand"), lambda df: df.distinct())
         counts.unpersist()
+        b.unpersist()
         uc = cates.groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_cates_count"))
         ub = brands.groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_brands_count"))
         j = tot.join(uc, "user_id", "left").join(ub, "user_id", "left")
