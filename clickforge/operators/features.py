@@ -8,8 +8,6 @@ per impression.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -102,32 +100,25 @@ def fit_label_encoder(df: DataFrame, cols, spare: bool = False, rows_per_range:
     With ``spare``, each feature also gets a row with NULL value and code k (its number
     of values) for values first seen after fitting. Distinct values are found with
     map-side partial aggregation, so only the vocabulary is shuffled. Positions are
-    exact: a feature with more than about ``rows_per_range`` values is cut into ordered ranges
-    at approximate quantiles of an order key, ranked within (feature, range), and offset
-    by the sizes of the earlier ranges (a table of features x ranges counts).
+    exact: a feature with n values is cut into ceil(n / ``rows_per_range``) equal-width
+    ranges of an order key, ranked within (feature, range), and offset by the sizes of
+    the earlier ranges (a table of features x ranges counts). The per-feature count and
+    key bounds come from the same distinct table, so no extra pass is made.
     """
     numeric = [c for c in cols if df.schema[c].dataType.simpleString() in INTEGER_TYPES]
     distinct = stack_features(df, cols).distinct().withColumn("_key", _order_key(F.col("num"), F.col("txt")))
-    # Estimated values per feature from one sketch pass (no shuffle): they only size the ranges.
-    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
-    sizes = {c: est[c] or 0 for c in cols}
-    ranges = max([math.ceil(n / rows_per_range) for n in sizes.values()], default=1)
-    if ranges > 1:
-        large = [f for f, n in sizes.items() if n > rows_per_range]
-        fracs = ", ".join(repr(i / ranges) for i in range(1, ranges))
-        # At most (features x ranges) boundaries, bounded by the data over rows_per_range: broadcast.
-        bounds = (distinct.filter(F.col("feature").isin(*large)).groupBy("feature")
-                  .agg(F.expr(f"percentile_approx(_key, array({fracs}), 10000)").alias("_bounds")))
-        keyed = distinct.join(F.broadcast(bounds), "feature", "left")
-        in_range = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-            F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_key"))))
-    else:
-        keyed, in_range = distinct, F.lit(0)
+    # One row per feature, so broadcast.
+    bounds = F.broadcast(distinct.groupBy("feature").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range)).cast("int").alias("_ranges"),
+        F.min("_key").cast("double").alias("_lo"), F.max("_key").cast("double").alias("_hi")))
+    width = (F.col("_hi") - F.col("_lo")) / F.col("_ranges")
+    in_range = F.when(F.col("_ranges") <= 1, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("_key").cast("double") - F.col("_lo")) / width), F.col("_ranges") - 1).cast("int"))
     # A missing value sorts last in an integer feature and first in a text feature.
-    missing = F.when(F.col("feature").isin(*numeric), F.lit(ranges)).otherwise(F.lit(-1)) if numeric else F.lit(-1)
+    missing = F.when(F.col("feature").isin(*numeric), F.col("_ranges")).otherwise(F.lit(-1)) if numeric else F.lit(-1)
     bucket = F.when(F.col("_key").isNotNull(), in_range).otherwise(missing)
-    ranked = global_row_number(keyed, ["feature"], bucket, [F.col("num").asc_nulls_last(), F.col("txt")],
-                               ranges + 2, out="_pos")
+    ranked = global_row_number(distinct.join(bounds, "feature"), ["feature"], bucket,
+                               [F.col("num").asc_nulls_last(), F.col("txt")], out="_pos")
     vocab = ranked.select("feature", F.col("txt").alias("value"), (F.col("_pos") - 1).cast("bigint").alias("code"))
     if spare:
         extra = vocab.groupBy("feature").agg(F.count(F.lit(1)).cast("bigint").alias("code")) \

@@ -22,13 +22,12 @@ def _offsets(counts: DataFrame, group_cols, bucket_col: str, value_cols) -> Data
                          *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_before_{c}") for c in value_cols])
 
 
-def global_row_number(df: DataFrame, group_cols, bucket: Column, order_cols, n_buckets: int,
-                      out: str = "rank") -> DataFrame:
+def global_row_number(df: DataFrame, group_cols, bucket: Column, order_cols, out: str = "rank") -> DataFrame:
     """1-based position of each row within its group by ``order_cols``.
 
-    ``bucket`` must be an integer in 0..n_buckets-1 that is non-decreasing in the
-    ordering (for example ``floor(u * n_buckets)`` for a uniform ``u``). The bucket
-    count table holds at most groups x n_buckets rows, so it is broadcast.
+    ``bucket`` must be an integer that is non-decreasing in the ordering (for example
+    ``floor(u * n)`` for a uniform ``u``). The bucket count table holds one row per
+    (group, bucket) present, a number the caller bounds, so it is broadcast.
     """
     group_cols = list(group_cols)
     b = df.withColumn("_bucket", bucket)
@@ -44,7 +43,7 @@ def dense_index(df: DataFrame, key: str, n_buckets: int = 64, out: str = "idx")
     """Number the distinct values of ``key`` 0..M-1 (any fixed bijection), without a single-task window."""
     keys = df.select(key).distinct()
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets))
-    ranked = global_row_number(keys, [], bucket, [F.col(key)], n_buckets, out="_pos")
+    ranked = global_row_number(keys, [], bucket, [F.col(key)], out="_pos")
     return ranked.select(key, (F.col("_pos") - 1).alias(out))
 
 
