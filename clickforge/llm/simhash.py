@@ -2,7 +2,8 @@
 
 Fingerprints within ``budget`` differing bits agree on at least one of ``budget + 1`` parts of
 their bits, so they meet in the group of that part. Groups that are still large are divided
-again by parts of their free bits. Inside a group the sorted fingerprints form a binary trie;
+again by parts of their free bits. What then remains large is a dense cloud of fingerprints: it
+is cut into blocks, and each pair of blocks is joined on its own. Inside a group the sorted fingerprints form a binary trie;
 pairs of its nodes are followed downwards together, and a pair is dropped as soon as its
 differing bits exceed the budget.
 """
@@ -21,8 +22,8 @@ from clickforge.llm.components import components, local_roots
 from clickforge.llm.scratch import written
 from clickforge.llm.words import slices
 
-#: Fingerprints that one trie holds at most.
-GROUP = 4096
+#: Fingerprints that one trie should hold, and how often larger groups are divided by further bits.
+GROUP, DIVISIONS = 4096, 2
 #: Node pairs that are followed at once.
 FRONTIER = 1 << 19
 
@@ -116,7 +117,7 @@ def near_links(prints: DataFrame, budget: int = 4) -> DataFrame:
     def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def linked(rows: pd.DataFrame) -> pd.DataFrame:
             values = rows["fingerprint"].to_numpy().view(np.uint64)
-            group = pd.factorize(pd.MultiIndex.from_frame(rows[["mask", "key"]]))[0]
+            group = pd.factorize(pd.MultiIndex.from_frame(rows[cell]))[0]
             order = np.lexsort((values, group))
             values = values[order]
             root = local_roots(len(values), *trie_links(values, group[order], budget))
@@ -130,28 +131,36 @@ def near_links(prints: DataFrame, budget: int = 4) -> DataFrame:
             if size < 16 * GROUP:
                 continue
             rows = pd.concat(held, ignore_index=True)
-            last = (rows["mask"] == rows["mask"].iloc[-1]) & (rows["key"] == rows["key"].iloc[-1])
+            last = (rows[cell] == rows[cell].iloc[-1]).all(axis=1)
             yield linked(rows[~last])
             held, size = [rows[last]], int(last.sum())
         if size:
             yield linked(pd.concat(held, ignore_index=True))
 
-    masks, found = [0], None
+    cell, masks, found = ["mask", "key", "pair"], [0], None
     rows = prints.select("fingerprint").distinct().withColumn("mask", F.lit(0).cast("long"))
-    while True:
+    for level in range(1, DIVISIONS + 1):
         finer = [(_signed(m), _signed(x)) for m in masks for x in _parts(m, budget)]
         masks = [x & (1 << 64) - 1 for _, x in finer]
-        steps = F.broadcast(spark.createDataFrame(finer, "mask long, finer long"))  # 5 rows, 25 after one more division
+        steps = F.broadcast(spark.createDataFrame(finer, "mask long, finer long"))  # 5 rows, then 25
         rows = written(rows.join(steps, "mask").select("fingerprint", F.col("finer").alias("mask"))
                        .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask"))), "fingerprint-groups")
-        large = written(rows.groupBy("mask", "key").count().where(F.col("count") > GROUP).drop("count"), "large-groups")
+        large = written(rows.groupBy("mask", "key").count().where(F.col("count") > GROUP), "large-groups")
         done = large.isEmpty()
-        small = rows if done else rows.join(large, ["mask", "key"], "left_anti")
-        links = small.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInPandas(join, "a long, b long")
+        small = (rows if done else rows.join(large, ["mask", "key"], "left_anti")).withColumn("pair", F.lit(0).cast("long"))
+        if not done and level == DIVISIONS:
+            blocks = F.ceil(F.col("count") / (GROUP // 2))
+            dense = (rows.join(large, ["mask", "key"]).withColumn("blocks", blocks)
+                     .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+                     .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+            pair = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
+            small = small.unionByName(dense.select("fingerprint", "mask", "key", pair.alias("pair")))
+        links = small.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(join, "a long, b long")
         found = links if found is None else found.union(links)
         if done:
-            return found
+            break
         rows = rows.join(large, ["mask", "key"], "left_semi").select("fingerprint", "mask")
+    return found
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, budget: int = 4) -> DataFrame:
