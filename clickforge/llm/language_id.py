@@ -153,7 +153,7 @@ def fit_languages(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -
     model = LanguageModel(languages, [CharacterModel.fit(by[x]["word"].tolist(), by[x]["count"].to_numpy()) for x in languages])
     checked = (_text_costs(sample.where("check"), model, "lang").where("lang = lang_pred").groupBy("lang")
                .agg(F.avg("nats").alias("mean"), F.stddev_pop("nats").alias("dev")).collect())
-    most = {r["lang"]: r["mean"] + max(0.5, 6 * r["dev"]) for r in checked}
+    most = {r["lang"]: r["mean"] + max(1.0, 8 * r["dev"]) for r in checked}
     model.most = np.array([most.get(x, np.inf) for x in languages])
     return model
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,9 +25,11 @@ from clickforge.llm.words import WordCache, slices
 #: Labelled rows of each label that the model is fitted on, as a bound in expectation.
 ROWS_PER_LABEL = 4000
 #: Lengths of the word beginnings whose use is compared, and the least evidence for a peculiar one.
-STEMS, LEAST_EVIDENCE, LEAST_RATIO, LEAST_SHARE = (4, 7), 16.0, 8.0, 0.005
+STEMS, LEAST_EVIDENCE, LEAST_RATIO, LEAST_SHARE = (4, 7), 16.0, 8.0, 0.02
 #: Words that the toxic part and the ordinary part of the dictionaries hold at most.
 TOXIC_WORDS, ORDINARY_WORDS = 1000, 1500
+#: Ordinary words that the least gain is calibrated on, and what taking one for toxic costs beside missing a toxic one.
+CALIBRATED_WORDS, FALSE_HIT_COST = 20_000, 200
 #: Edges of the bins of a document's peculiar words, for calibration.
 BINS = np.array([0, 1, 2, 3, 5, 9, 17, 33])
 
@@ -35,10 +38,19 @@ BINS = np.array([0, 1, 2, 3, 5, 9, 17, 33])
 class ToxicityModel:
     ordinary: bytes
     toxic: bytes
+    #: Bytes a letter that the toxic dictionary must save on a window.
+    least_gain: float = 0.2
     rates: list[float] = field(default_factory=lambda: [0.0] * len(BINS))
 
-    def gains(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """1 for each word that the toxic dictionary compresses shorter, else 0."""
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in vars(self).items() if k != "_pair"}  # compressors stay in their process
+
+    def hits(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """1 for each word that the toxic dictionary compresses enough shorter, else 0."""
+        return (self.gains(words) >= self.least_gain).astype(np.int32), np.ones(len(words), np.int64)
+
+    def gains(self, words: list[str]) -> np.ndarray:
+        """Bytes a letter that the toxic dictionary saves on each word."""
         import zstandard
 
         def compressor(content: bytes):
@@ -48,17 +60,17 @@ class ToxicityModel:
             return zstandard.ZstdCompressor(dict_data=raw, compression_params=params).compress
 
         if not self.toxic:
-            return np.zeros(len(words), np.int32), np.ones(len(words), np.int64)
+            return np.zeros(len(words))
         if not hasattr(self, "_pair"):
             self._pair = compressor(self.ordinary), compressor(self.toxic + self.ordinary)
         plain, toxic = self._pair
-        found = np.zeros(len(words), np.int32)
+        found = np.zeros(len(words))
         for i, word in enumerate(words):
-            letters = "".join(filter(str.isalpha, word)).lower()
+            letters = _letters(word)
             if len(letters) >= STEMS[0]:
                 window = (f" {letters}" * 3 + " ").encode()
-                found[i] = len(toxic(window)) < len(plain(window))
-        return found, np.ones(len(words), np.int64)
+                found[i] = (len(plain(window)) - len(toxic(window))) / len(letters)
+        return found
 
     def score(self, hits: np.ndarray) -> np.ndarray:
         """Calibrated share of toxic documents among those with as many peculiar words; more never score lower."""
@@ -73,7 +85,7 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
     kind = docs.schema[keep].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(model.gains, dtype=np.int32)
+        cache = WordCache(model.hits, dtype=np.int32)
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = pc.replace_substring(pc.fill_null(part.column("text"), ""), "\n", " ")
@@ -86,6 +98,18 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
     return docs.select(keep, F.col("text").cast("string").alias("text")).mapInArrow(run, f"`{keep}` {kind}, hits bigint, score double")
 
 
+def _with_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the different words of each text, and their beginnings."""
+    for frame in frames:
+        words = [{w for w in map(_letters, (text or "").split()) if len(w) >= STEMS[0]} for text in frame["text"]]
+        stems = [{w[:k] for w in own for k in range(STEMS[0], min(len(w), STEMS[1]) + 1)} for own in words]
+        yield frame.assign(words=list(map(sorted, words)), stems=list(map(sorted, stems)))
+
+
+def _letters(word: str) -> str:
+    return "".join(filter(str.isalpha, word)).lower()
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
     """Fit on ``docs`` whose id has a non-null ``toxic`` label; without toxic rows every score is low.
 
@@ -93,8 +117,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
     """
     chosen = stratified_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", F.col("toxic"), rows_per_label)
     chosen = F.broadcast(chosen.dropDuplicates(["doc_id"]))  # at most rows_per_label ids of either label
-    sample = written(docs.select("doc_id", "text").join(chosen, "doc_id")
-                     .withColumn("words", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})")))), "labelled")
+    sample = written(docs.select("text", "doc_id").join(chosen, "doc_id").select("toxic", F.col("text").cast("string").alias("text"))
+                     .mapInPandas(_with_words, "toxic int, text string, words array<string>, stems array<string>"), "labelled")
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     common = [r["word"] for r in sample.where("toxic = 0").select(F.explode("words").alias("word")).groupBy("word").count()
@@ -102,9 +126,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
     if not bad or not good:
         return ToxicityModel(b"", b"")
     least = max(4, int(LEAST_SHARE * bad))
-    cut = F.flatten(F.transform("words", lambda w: F.transform(F.sequence(F.lit(STEMS[0]), F.least(F.length(w), F.lit(STEMS[1]))),
-                                                               lambda k: w.substr(F.lit(1), k))))
-    stems = (sample.select("toxic", F.explode(F.array_distinct(cut)).alias("stem")).groupBy("stem")
+    stems = (sample.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
              .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
              .where((F.col("bad") >= least) & (F.col("bad") / bad > LEAST_RATIO * F.col("good") / good))
              .orderBy(F.desc("bad"), "stem").limit(TOXIC_WORDS).collect())
@@ -114,10 +136,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
     begins = F.lit(False)
     for k in range(STEMS[0], STEMS[1] + 1):
         begins = begins | F.substring("word", 1, k).isin([s for s in stems if len(s) == k])
-    peculiar = [r["word"] for r in spread.where(begins).groupBy("word").count().orderBy(F.desc("count"), "word").limit(TOXIC_WORDS).collect()]
-    toxic = set(peculiar)
+    users = {r["word"]: r["count"] for r in spread.where(begins).groupBy("word").count().orderBy(F.desc("count"), "word").limit(TOXIC_WORDS).collect()}
+    peculiar = []
+    for stem in stems:  # the whole word if it makes up most of the stem's use, else what its words share
+        own = {w: n for w, n in users.items() if w.startswith(stem)}
+        top = max(own, key=own.get, default=stem)
+        peculiar.append(top if 2 * own.get(top, 0) > sum(own.values()) else stem)
     content = lambda words: (" " + " ".join(reversed(words)) + " ").encode() if words else b""
-    model = ToxicityModel(content([w for w in common if w not in toxic]), content(peculiar))
+    model = ToxicityModel(content([w for w in common if not w.startswith(tuple(stems))]), content(peculiar))
+    others = [r["word"] for r in sample.where("toxic = 0").select(F.explode("words").alias("word")).where(~begins).distinct()
+              .orderBy(F.xxhash64("word")).limit(CALIBRATED_WORDS).collect()]
+    if users and others:
+        gained, plain = model.gains(list(users)), model.gains(others)
+        model.least_gain = max(np.arange(0.1, 1, 0.05).tolist(), key=lambda g: (gained >= g).mean() - FALSE_HIT_COST * (plain >= g).mean())
     bins = F.coalesce(*[F.when(F.col("hits") >= int(b), i) for i, b in reversed(list(enumerate(BINS)))])
     counts = np.zeros((len(BINS), 2))
     scored = _hits(sample.select("toxic", "text"), model, "toxic")
@@ -126,8 +157,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
     for r in scored.groupBy("toxic", bins.alias("bin")).count().collect():
         counts[r["bin"], r["toxic"]] += r["count"] * weight[r["toxic"]]
     prior = counts[:, 1].sum() / counts.sum()
-    # a bin without rows takes the rate of the bins below it
-    model.rates = np.maximum.accumulate((counts[:, 1] + prior) / (counts.sum(1) + 1)).tolist()
+    rates, seen = (counts[:, 1] + prior / 2) / (counts.sum(1) + 0.5), counts.sum(1) > 0
+    for i in range(len(BINS) - 2, 0, -1):  # a bin without rows takes the rate of the one above, if that has any
+        if not seen[i] and seen[i + 1]:
+            rates[i], seen[i] = rates[i + 1], True
+    model.rates = np.maximum.accumulate(np.where(seen, rates, 0)).tolist()
     return model
 
 

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from clickforge.llm.language_id import CharacterModel, _ngrams, fit_languages, identify_languages
+from clickforge.llm.language_id import ALPHABET, CharacterModel, _ngrams, fit_languages, identify_languages
 from clickforge.llm.piece_spans import CharacterMap, PieceEncoder, encode_spans, encoding_digests
 from clickforge.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -46,17 +46,16 @@ def test_compiled_character_maps(rule):
 
 
 def test_kneser_ney_sums_to_one():
-    """After any context, the shares of all letters and the part left to the uniform one make 1."""
-    words = ["banana", "bandana", "band", "an", "nab"]
-    model = CharacterModel.fit(words, np.array([3, 1, 2, 5, 1]))
-    for start in ("", "b", "ban", "zz", "anan"):
-        rows, word, real = _ngrams([start + c for c in "abdnz"])
-        last = np.flatnonzero(real[np.r_[True, word[1:] == word[:-1]].size * 0:])
-        nats = model.nats(rows, real)
-        ends = np.cumsum(np.bincount(word[real]))
-        letters = np.exp(-nats[ends - 2]).sum()
-        stop = np.exp(-model.nats(*(lambda r: (r[0], r[2]))(_ngrams([start])))[-1])
-        assert 0.98 < letters + stop <= 1.0001
+    """After any context, the shares of all letters of the alphabet make 1; those never seen have equal ones."""
+    model = CharacterModel.fit(["banana", "bandana", "band", "an", "nab"], np.array([3, 1, 2, 5, 1]))
+
+    def share(word: str, back: int) -> float:
+        rows, _, real = _ngrams([word])
+        return np.exp(-model.nats(rows, real)[-back])
+
+    for start in ("", "b", "ban", "qq", "anan"):
+        seen = sum(share(start + c, 2) for c in "abdn") + share(start, 1)
+        assert seen + (ALPHABET - 5) * share(start + "q", 2) == pytest.approx(1)
 
 
 @pytest.fixture(scope="module")
