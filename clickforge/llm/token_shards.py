@@ -139,7 +139,7 @@ def _shard_writer(tokenizer_path: str, end_id: int, bits: int) -> Callable:
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for part_of in slices(batch, "text", SHARD_TOKENS):
+            for part_of in slices(batch, "text", 4 * SHARD_TOKENS):
                 flat, lengths = with_end(*tokenizer(tokenizer_path).encode(part_of.column("text")), end_id)
                 docs.append(part_of.column("doc_id").to_pylist())
                 sizes.append(lengths)

@@ -47,10 +47,17 @@ class TextTokenizer:
         """Ids of single words; plain ones skip the costly set-up of a whole encoding."""
         tokenize, letters, signs, plain = self.model.model.tokenize, self.letters, self.signs, PLAIN.fullmatch
         rows: list = [None] * len(words)
-        rest = []
+        rest, space = [], self.letters[32]
         for i, word in enumerate(words):
             if found := plain(word):
-                ids = [t.id for t in tokenize(found[2].translate(letters))]
+                letter = found[2]
+                if not letter.isascii():
+                    letter = letter.translate(letters)
+                elif self.drops_space:
+                    letter = letter.lower()
+                elif letter[0] == " ":
+                    letter = space + letter[1:]
+                ids = [t.id for t in tokenize(letter)]
                 rows[i] = signs[found[1]] + ids + signs[found[3]] if found[1] or found[3] else ids
             else:
                 rest.append(i)

@@ -42,41 +42,42 @@ class WordCache:
                  dtype=np.uint32):
         self.evaluate, self.limit = evaluate, limit
         self.rows: dict[str, int] = {}
-        self.flat, self.lengths = np.empty(0, dtype), np.empty(0, np.int32)
-        self.starts = np.empty(0, np.int64)
+        self.flat, self.used = np.empty(1 << 16, dtype), 0
+        self.lengths, self.starts, self.known = np.empty(1 << 14, np.int32), np.empty(1 << 14, np.int64), 0
 
-    def _lookup(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _lookup(self, words: list[str]) -> np.ndarray:
+        """Rows of the words; those of words beyond the limit hold until the next call."""
         get = self.rows.get
         rows = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
         missing = np.flatnonzero(rows < 0)
         if not len(missing):
-            return rows, self.starts, self.lengths
+            return rows
         new = [words[i] for i in missing.tolist()]
         values, lengths = self.evaluate(new)
-        known = len(self.lengths)
-        rows[missing] = known + np.arange(len(new))
-        flat = np.concatenate([self.flat, np.asarray(values, self.flat.dtype)])
-        lengths = np.concatenate([self.lengths, np.asarray(lengths, np.int32)])
-        starts = np.cumsum(lengths, dtype=np.int64) - lengths
-        room = max(0, self.limit - known)
-        self._all = flat
-        if room:
-            keep = known + min(room, len(new))
-            end = int(starts[keep - 1] + lengths[keep - 1])
-            self.flat, self.lengths, self.starts = flat[:end].copy(), lengths[:keep].copy(), starts[:keep].copy()
-            self.rows.update(zip(new[:room], range(known, keep)))
-        return rows, starts, lengths
+        used, known = self.used + len(values), self.known + len(new)
+        if used > len(self.flat):
+            self.flat = np.concatenate([self.flat[:self.used], np.empty(used - self.used + len(self.flat) // 4, self.flat.dtype)])
+        if known > len(self.lengths):
+            more = known - self.known + len(self.lengths) // 4
+            self.lengths = np.concatenate([self.lengths[:self.known], np.empty(more, np.int32)])
+            self.starts = np.concatenate([self.starts[:self.known], np.empty(more, np.int64)])
+        rows[missing] = np.arange(self.known, known)
+        self.flat[self.used:used] = values
+        self.lengths[self.known:known] = lengths
+        self.starts[self.known:known] = self.used + np.cumsum(lengths, dtype=np.int64) - lengths
+        if keep := min(self.limit - self.known, len(new)):
+            self.rows.update(zip(new[:keep], range(self.known, self.known + keep)))
+            self.known += keep
+            self.used = int(self.starts[self.known - 1] + self.lengths[self.known - 1])
+        return rows
 
     def texts(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Values of all texts in one flat array, and the number of values of each text."""
         offsets = np.asarray(words.offsets, dtype=np.int64)
         coded = words.flatten().dictionary_encode()
-        self._all = self.flat
-        rows, starts, lengths = self._lookup(coded.dictionary.to_pylist())
-        rows = rows[np.asarray(coded.indices)]
-        per_word = lengths[rows].astype(np.int64)
+        rows = self._lookup(coded.dictionary.to_pylist())[np.asarray(coded.indices)]
+        per_word = self.lengths[rows].astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(per_word)])
-        flat = self._all[ragged(starts[rows], per_word)]
+        flat = self.flat[ragged(self.starts[rows], per_word)]
         first = offsets - offsets[0]
-        self._all = self.flat
         return flat, ends[first[1:]] - ends[first[:-1]]
