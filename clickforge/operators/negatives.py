@@ -202,7 +202,8 @@ def sample_negatives(requests: DataFrame, strategy: str, exclusions: DataFrame |
 
     Any other name warns and draws at random. ``items`` (a table with ``adgroup_id``) serves
     random draws, ``neighbors`` (cosine join output) similarity draws and ``band``
-    (popularity band output) popularity draws; an empty band falls back to random.
+    (popularity band output) popularity draws. Without a popularity table (``band`` is None)
+    these are random; an ad with an empty band gets no negative.
     """
     import warnings
     if strategy not in STRATEGIES:
@@ -211,7 +212,7 @@ def sample_negatives(requests: DataFrame, strategy: str, exclusions: DataFrame |
     if strategy == "similarity_based":
         return similar_negatives(requests, neighbors, exclusions, n, seed=seed)
     if strategy == "popularity_based":
-        if band is None or band.isEmpty():
+        if band is None:
             return random_negatives(requests, items, exclusions, n, seed=seed)
         return popular_negatives(requests, band, exclusions, n, seed=seed)
     if strategy == "hybrid":

@@ -24,9 +24,12 @@ from clickforge.streaming.merge import fold_state, key_bucket, path_exists, publ
 
 BUCKETS = 64
 
+# The file source skips files much older than the newest one it has seen; parts may arrive years late.
+MAX_FILE_AGE = "36500d"
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(tb.RAW_SCHEMAS[name])
+    reader = spark.readStream.schema(tb.RAW_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A glob keeps the source on this table's files whether it is one file or a folder of parts.
@@ -110,7 +113,8 @@ def popularity_stream_upsert(spark: SparkSession, data_dir: str, max_files: int
     def merge(batch: DataFrame, batch_id: int) -> None:
         clicks = (batch.filter(F.col("label") == 1).groupBy(F.col("adgroup_id").alias("item_id"))
                   .agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", key_bucket("item_id", BUCKETS))).persist()
-        first = not path_exists(spark, p["table"])
+        # The first batch publishes every bucket, also when an interrupted attempt left some of them.
+        first = batch_id == 0 or not path_exists(spark, p["table"])
         touched = list(range(BUCKETS)) if first else [r["bucket"] for r in clicks.select("bucket").distinct().collect()]
         if not touched:
             clicks.unpersist()
