@@ -112,8 +112,6 @@ def near_links(prints: DataFrame, budget: int = 4) -> DataFrame:
 
     Each trie contributes a star for each set of fingerprints that it connects, not all pairs.
     """
-    spark = prints.sparkSession
-
     def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def linked(rows: pd.DataFrame) -> pd.DataFrame:
             values = rows["fingerprint"].to_numpy().view(np.uint64)
@@ -140,10 +138,11 @@ def near_links(prints: DataFrame, budget: int = 4) -> DataFrame:
     cell, masks, found = ["mask", "key", "pair"], [0], None
     rows = prints.select("fingerprint").distinct().withColumn("mask", F.lit(0).cast("long"))
     for level in range(1, DIVISIONS + 1):
-        finer = [(_signed(m), _signed(x)) for m in masks for x in _parts(m, budget)]
-        masks = [x & (1 << 64) - 1 for _, x in finer]
-        steps = F.broadcast(spark.createDataFrame(finer, "mask long, finer long"))  # 5 rows, then 25
-        rows = written(rows.join(steps, "mask").select("fingerprint", F.col("finer").alias("mask"))
+        finer = {m: _parts(m, budget) for m in masks}  # 5 parts, then 25
+        masks = [x for parts in finer.values() for x in parts]
+        steps = F.create_map(*[y for m, parts in finer.items()
+                               for y in (F.lit(_signed(m)).cast("long"), F.array(*[F.lit(_signed(x)) for x in parts]))])
+        rows = written(rows.select("fingerprint", F.explode(steps[F.col("mask")].cast("array<long>")).alias("mask"))
                        .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask"))), "fingerprint-groups")
         large = written(rows.groupBy("mask", "key").count().where(F.col("count") > GROUP), "large-groups")
         done = large.isEmpty()

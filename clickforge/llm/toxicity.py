@@ -99,11 +99,18 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
 
 
 def _with_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add the different words of each text, and their beginnings."""
+    """Add the different words of each text, their beginnings, and a key that near-copies mostly share.
+
+    The key holds the two long words with the smallest hashes. One text of each key is enough: the
+    words of a text that was copied often would otherwise pass for peculiar ones.
+    """
+    from xxhash import xxh64_intdigest
+
     for frame in frames:
         words = [{w for w in map(_letters, (text or "").split()) if len(w) >= STEMS[0]} for text in frame["text"]]
         stems = [{w[:k] for w in own for k in range(STEMS[0], min(len(w), STEMS[1]) + 1)} for own in words]
-        yield frame.assign(words=list(map(sorted, words)), stems=list(map(sorted, stems)))
+        near = [" ".join(sorted((w for w in own if len(w) >= 8), key=xxh64_intdigest)[:2]) or text for own, text in zip(words, frame["text"])]
+        yield frame.assign(words=list(map(sorted, words)), stems=list(map(sorted, stems)), near=near)
 
 
 def _letters(word: str) -> str:
@@ -118,7 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
     chosen = stratified_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", F.col("toxic"), rows_per_label)
     chosen = F.broadcast(chosen.dropDuplicates(["doc_id"]))  # at most rows_per_label ids of either label
     sample = written(docs.select("text", "doc_id").join(chosen, "doc_id").select("toxic", F.col("text").cast("string").alias("text"))
-                     .mapInPandas(_with_words, "toxic int, text string, words array<string>, stems array<string>"), "labelled")
+                     .mapInPandas(_with_words, "toxic int, text string, words array<string>, stems array<string>, near string")
+                     .dropDuplicates(["toxic", "near"]), "labelled")
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     common = [r["word"] for r in sample.where("toxic = 0").select(F.explode("words").alias("word")).groupBy("word").count()
