@@ -174,8 +174,8 @@ def _audited_beam(graph: Graph, least: float) -> int:
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """``vec_id``, ``n_links`` (others with a cosine of ``least`` or more), ``component_id`` and ``kept`` of each vector.
 
-    Vectors that are null, zero or hold null or non-finite numbers have no links, as have those of
-    another length than most in their shard's query. Equal vectors count one by one but are
+    Vectors that are null, zero or hold null or non-finite numbers have no links; those of different
+    lengths aren't compared. Equal vectors count one by one but are
     searched once. An empty table gives an empty result.
     """
     rows = written(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")), "vectors")
