@@ -47,6 +47,12 @@ USER_TOWER_SPARSE = ("cms_segid", "final_gender_code", "age_level", "pvalue_leve
 ITEM_TOWER_SPARSE = ("cate_id", "brand")
 ITEM_TOWER_DENSE = ("price_robust",)
 
+# Binary digits of the category id that the item tower reads beside its embedding.
+CATEGORY_DIGITS = 16
+
+# Share of train rows that choose the training epoch.
+VALIDATION_SHARE = 0.2
+
 # Negative sampling defaults.
 SIMILARITY_THRESHOLD = 0.7
 TOP_K = 1000

@@ -31,6 +31,15 @@ def cross(a, b, code_default: int = -1) -> Column:
     return F.concat(int_text(fa), F.lit("_"), int_text(fb))
 
 
+def binary_digits(col, digits: int) -> list[Column]:
+    """The lowest binary digits of an integer id as 1.0 and -1.0; a missing id gives zeros.
+
+    A compact encoding of ids with many values: rare ids share what the digits have in common.
+    """
+    value = (F.col(col) if isinstance(col, str) else col).cast("bigint")
+    return [F.coalesce(F.shiftright(value, i).bitwiseAND(F.lit(1)) * 2.0 - 1.0, F.lit(0.0)) for i in range(digits)]
+
+
 def project(df: DataFrame, keep=(), drop=("noclk",), keep_suffix: str = "_selected") -> DataFrame:
     """Drop ``drop`` columns when present; with ``keep``, keep those that exist plus every
     column ending in ``keep_suffix``."""

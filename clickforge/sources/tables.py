@@ -40,6 +40,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "item_popularity": _schema(("item_id", L), ("popularity", L)),
     "item_exclusions": _schema(("item_id", L), ("excluded_item_id", L)),
     "auc_history": _schema(("run_id", L), ("epoch", I), ("train_auc", D), ("val_auc", D)),
+    "encoder_weights": _schema(("layer", L), ("name", S), ("position", L), ("values", T.ArrayType(D))),
     "ctr_predictions": _schema(
         ("impression_id", L), ("model_id", S), ("split", S), ("score", D), ("label", I),
     ),
