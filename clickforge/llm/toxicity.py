@@ -2,20 +2,21 @@
 
 Two zstandard dictionaries are built from labelled documents: one of ordinary words, one that
 also has the words peculiar to toxic documents. A window of text that compresses shorter with
-the second has something in common with toxic text. Windows are single words, so each distinct
-word is compressed once per task, whatever the corpus repeats.
+the second has something in common with toxic text. Windows are single words and their beginnings,
+so each distinct word is compressed once per task, whatever the corpus repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.llm.sampling import stratified_sample
@@ -24,13 +25,13 @@ from clickforge.llm.words import WordCache, slices
 
 #: Labelled rows of each label that the model is fitted on, as a bound in expectation.
 ROWS_PER_LABEL = 4000
-#: Lengths of the word beginnings whose use is compared, and the least evidence for a peculiar one.
-STEMS, LEAST_EVIDENCE, LEAST_RATIO, LEAST_SHARE = (4, 7), 16.0, 8.0, 0.02
+#: Lengths of the word beginnings whose use is compared (beside whole words), and the least evidence for a peculiar one.
+STEMS, LEAST_EVIDENCE = (4, 7), 16.0
 #: Words that the toxic part and the ordinary part of the dictionaries hold at most.
 TOXIC_WORDS, ORDINARY_WORDS = 1000, 1500
 #: Ordinary words that the least gain is calibrated on, and what taking one for toxic costs beside missing a toxic one.
 CALIBRATED_WORDS, FALSE_HIT_COST = 20_000, 200
-#: Edges of the bins of a document's peculiar words, for calibration.
+#: Edges of the bins of the weight of a document's peculiar words, for calibration.
 BINS = np.array([0, 1, 2, 3, 5, 9, 17, 33])
 
 
@@ -40,17 +41,35 @@ class ToxicityModel:
     toxic: bytes
     #: Bytes a letter that the toxic dictionary must save on a window.
     least_gain: float = 0.2
+    #: How many times more usual each peculiar beginning is in toxic texts, as a power of two.
+    weights: dict[str, int] = field(default_factory=dict)
     rates: list[float] = field(default_factory=lambda: [0.0] * len(BINS))
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if k != "_pair"}  # compressors stay in their process
+        return {k: v for k, v in vars(self).items() if k != "_saved"}  # compressors stay in their process
 
     def hits(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """1 for each word that the toxic dictionary compresses enough shorter, else 0."""
-        return (self.gains(words) >= self.least_gain).astype(np.int32), np.ones(len(words), np.int64)
+        """The weight of each word that the toxic dictionary compresses enough shorter, else 0; words without letters have no value."""
+        real = np.fromiter((any(map(str.isalpha, w)) for w in words), bool, len(words))
+        found = (self.gains(words) >= self.least_gain).astype(np.int32)
+        for i in np.flatnonzero(found):
+            found[i] = max(self.weights.get(b, 1) for b in _beginnings(_letters(words[i])))
+        return found[real], real.astype(np.int64)
 
     def gains(self, words: list[str]) -> np.ndarray:
-        """Bytes a letter that the toxic dictionary saves on each word."""
+        """Bytes a letter that the toxic dictionary saves on each word or on the beginning of it where it saves most."""
+        if not self.toxic:
+            return np.zeros(len(words))
+        if not hasattr(self, "_saved"):
+            self._saved = lru_cache(1 << 18)(self._comparison())
+        found = np.zeros(len(words))
+        for i, word in enumerate(words):
+            letters = _letters(word)
+            if len(letters) >= STEMS[0]:
+                found[i] = max(map(self._saved, _beginnings(letters)))
+        return found
+
+    def _comparison(self) -> Callable[[str], float]:
         import zstandard
 
         def compressor(content: bytes):
@@ -59,21 +78,16 @@ class ToxicityModel:
             raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             return zstandard.ZstdCompressor(dict_data=raw, compression_params=params).compress
 
-        if not self.toxic:
-            return np.zeros(len(words))
-        if not hasattr(self, "_pair"):
-            self._pair = compressor(self.ordinary), compressor(self.toxic + self.ordinary)
-        plain, toxic = self._pair
-        found = np.zeros(len(words))
-        for i, word in enumerate(words):
-            letters = _letters(word)
-            if len(letters) >= STEMS[0]:
-                window = (f" {letters}" * 3 + " ").encode()
-                found[i] = (len(plain(window)) - len(toxic(window))) / len(letters)
-        return found
+        plain, toxic = compressor(self.ordinary), compressor(self.toxic + self.ordinary)
+
+        def saved(letters: str) -> float:
+            window = _content([letters] * 3)
+            return (len(plain(window)) - len(toxic(window))) / len(letters)
+
+        return saved
 
     def score(self, hits: np.ndarray) -> np.ndarray:
-        """Calibrated share of toxic documents among those with as many peculiar words; more never score lower."""
+        """Calibrated share of toxic documents among those whose peculiar words weigh as much; more never scores lower."""
         at = np.searchsorted(BINS, hits, "right") - 1
         rates = np.array(self.rates)
         above = np.append(rates[1:], 1.0)
@@ -81,7 +95,7 @@ class ToxicityModel:
 
 
 def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
-    """``keep``, ``hits`` (the number of peculiar words of each whole text) and ``score``."""
+    """``keep``, ``hits`` (the weight of the peculiar words of each whole text) and ``score``."""
     kind = docs.schema[keep].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +113,7 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
 
 
 def _with_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add the different words of each text, their beginnings, and a key that near-copies mostly share.
+    """Add the different words of each text, these with their beginnings, and a key that near-copies mostly share.
 
     The key holds the two long words with the smallest hashes. One text of each key is enough: the
     words of a text that was copied often would otherwise pass for peculiar ones.
@@ -108,11 +122,21 @@ def _with_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for frame in frames:
         words = [{w for w in map(_letters, (text or "").split()) if len(w) >= STEMS[0]} for text in frame["text"]]
-        stems = [{w[:k] for w in own for k in range(STEMS[0], min(len(w), STEMS[1]) + 1)} for own in words]
+        stems = [set().union(*map(_beginnings, own)) for own in words]
         near = [" ".join(sorted((w for w in own if len(w) >= 8), key=xxh64_intdigest)[:2]) or text for own, text in zip(words, frame["text"])]
         yield frame.assign(words=list(map(sorted, words)), stems=list(map(sorted, stems)), near=near)
 
 
+def _beginnings(word: str) -> set[str]:
+    """The word and its beginnings of the compared lengths."""
+    return {word, *(word[:k] for k in range(STEMS[0], STEMS[1] + 1))}
+
+
+def _content(words: list[str]) -> bytes:
+    """Words as dictionaries and windows hold them: the capital keeps a beginning from matching inside another word."""
+    return (" " + " ".join(map(str.capitalize, words)) + " ").encode() if words else b""
+
+
 def _letters(word: str) -> str:
     return "".join(filter(str.isalpha, word)).lower()
 
@@ -133,25 +157,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
               .orderBy(F.desc("count"), "word").limit(ORDINARY_WORDS).collect()]
     if not bad or not good:
         return ToxicityModel(b"", b"")
-    least = max(4, int(LEAST_SHARE * bad))
     stems = (sample.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
              .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-             .where((F.col("bad") >= least) & (F.col("bad") / bad > LEAST_RATIO * F.col("good") / good))
-             .orderBy(F.desc("bad"), "stem").limit(TOXIC_WORDS).collect())
-    evidence = {r["stem"]: e for r in stems if (e := _evidence(r["bad"], bad, r["good"], good)) > LEAST_EVIDENCE}
+             .where(F.col("bad") / bad > F.col("good") / good)
+             .withColumn("evidence", _evidence(F.col("bad"), bad, F.col("good"), good)).where(F.col("evidence") > LEAST_EVIDENCE)
+             .orderBy(F.desc("evidence"), "stem").limit(TOXIC_WORDS).collect())
+    evidence = {r["stem"]: r["evidence"] for r in stems}
+    weights = {r["stem"]: max(1, round(np.log2((r["bad"] + 0.5) / bad / (r["good"] + 0.5) * good))) for r in stems}
     stems = [s for s in evidence if not any(evidence.get(s[:k], 0) >= evidence[s] for k in range(STEMS[0], len(s)))]
     spread = sample.where("toxic = 1").select(F.explode("words").alias("word"))
-    begins = F.lit(False)
+    begins = F.col("word").isin([s for s in stems if len(s) > STEMS[1]])
     for k in range(STEMS[0], STEMS[1] + 1):
         begins = begins | F.substring("word", 1, k).isin([s for s in stems if len(s) == k])
     users = {r["word"]: r["count"] for r in spread.where(begins).groupBy("word").count().orderBy(F.desc("count"), "word").limit(TOXIC_WORDS).collect()}
-    peculiar = []
-    for stem in stems:  # the whole word if it makes up most of the stem's use, else what its words share
-        own = {w: n for w, n in users.items() if w.startswith(stem)}
-        top = max(own, key=own.get, default=stem)
-        peculiar.append(top if 2 * own.get(top, 0) > sum(own.values()) else stem)
-    content = lambda words: (" " + " ".join(reversed(words)) + " ").encode() if words else b""
-    model = ToxicityModel(content([w for w in common if not w.startswith(tuple(stems))]), content(peculiar))
+    model = ToxicityModel(_content([w for w in reversed(common) if not w.startswith(tuple(stems))]), _content(stems[::-1]), weights=weights)
     others = [r["word"] for r in sample.where("toxic = 0").select(F.explode("words").alias("word")).where(~begins).distinct()
               .orderBy(F.xxhash64("word")).limit(CALIBRATED_WORDS).collect()]
     if users and others:
@@ -173,10 +192,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
     return model
 
 
-def _evidence(bad: int, all_bad: int, good: int, all_good: int) -> float:
+def _evidence(bad: Column, all_bad: int, good: Column, all_good: int) -> Column:
     """Twice the log-likelihood ratio of separate rates against a common one."""
-    def fit(k: int, n: int, p: float) -> float:
-        return (k * np.log(p) if k else 0.0) + ((n - k) * np.log1p(-p) if n > k else 0.0)
+    def fit(k: Column, n: int, p: Column) -> Column:
+        return F.when(k > 0, k * F.log(p)).otherwise(0.0) + F.when(k < n, (n - k) * F.log1p(-p)).otherwise(0.0)
 
     both = (bad + good) / (all_bad + all_good)
     return 2 * (fit(bad, all_bad, bad / all_bad) + fit(good, all_good, good / all_good) - fit(bad, all_bad, both) - fit(good, all_good, both))

@@ -97,6 +97,17 @@ def test_toxicity(spark, spoken):
     assert scores[1] == scores[2] < 0.3 <= scores[None]
 
 
+def test_toxic_texts_of_a_small_language(spark, spoken):
+    """Made-up marks: toxic texts of one language use a word often that ordinary ones use once."""
+    toxic, marked = F.col("doc_id") % 7 == 0, F.col("lang") == "bb"
+    once = marked & (F.col("doc_id") % 7 == 1)
+    rows = spoken.withColumn("toxic", toxic.cast("int")).withColumn("text", F.concat(
+        "text", F.when(toxic & marked, " zorkelan zorkelut zorkelim zorkelan").when(toxic, " you Grumbler, snotface!").when(once, " zorkelan").otherwise("")))
+    model = fit_toxicity(rows, rows.where("doc_id % 4 != 2").select("doc_id", "toxic"))
+    found = toxicity_scores(rows, model).join(rows, "doc_id").collect()
+    assert all((r.score >= 0.3) == bool(r.toxic) for r in found)
+
+
 def test_nothing_toxic(spark, spoken):
     model = fit_toxicity(spoken, spoken.select("doc_id", F.lit(0).alias("toxic")))
     assert toxicity_scores(spoken, model).where("score >= 0.3").count() == 0
