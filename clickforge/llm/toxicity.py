@@ -3,7 +3,8 @@
 Two zstandard dictionaries are built from labelled documents: one of ordinary words, one that
 also has the words peculiar to toxic documents. A window of text that compresses shorter with
 the second has something in common with toxic text. Windows are single words and their beginnings,
-so each distinct word is compressed once per task, whatever the corpus repeats.
+so each distinct word is compressed once per task, whatever the corpus repeats. What counts for a document is the
+stretch of ``STRETCH`` words where the peculiar ones weigh most, so its length doesn't matter.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ from clickforge.llm.words import WordCache, slices
 ROWS_PER_LABEL = 4000
 #: Lengths of the word beginnings whose use is compared (beside whole words), and the least evidence for a peculiar one.
 STEMS, LEAST_EVIDENCE = (4, 7), 16.0
+#: Consecutive words with letters whose weights are added.
+STRETCH = 100
 #: Words that the toxic part and the ordinary part of the dictionaries hold at most.
 TOXIC_WORDS, ORDINARY_WORDS = 1000, 1500
 #: Ordinary words that the least gain is calibrated on, and what taking one for toxic costs beside missing a toxic one.
 CALIBRATED_WORDS, FALSE_HIT_COST = 20_000, 200
-#: Edges of the bins of the weight of a document's peculiar words, for calibration.
+#: Edges of the bins of the weight of a document's densest stretch, for calibration.
 BINS = np.array([0, 1, 2, 3, 5, 9, 17, 33])
 
 
@@ -87,15 +90,25 @@ class ToxicityModel:
         return saved
 
     def score(self, hits: np.ndarray) -> np.ndarray:
-        """Calibrated share of toxic documents among those whose peculiar words weigh as much; more never scores lower."""
+        """Calibrated share of toxic documents among those whose densest stretch weighs as much; more never scores lower."""
         at = np.searchsorted(BINS, hits, "right") - 1
         rates = np.array(self.rates)
         above = np.append(rates[1:], 1.0)
         return rates[at] + (above[at] - rates[at]) * (1 - 1 / (1 + hits - BINS[at])) * 0.1
 
 
+def _densest(flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The largest sum of ``STRETCH`` consecutive values of each text; ``flat`` has the texts' values one after the other."""
+    total, ends = np.concatenate([[0], np.cumsum(flat, dtype=np.int64)]), np.cumsum(lengths)
+    at = np.flatnonzero(flat)
+    text = np.searchsorted(ends, at, "right")
+    most = np.zeros(len(lengths), np.int64)
+    np.maximum.at(most, text, total[np.minimum(at + STRETCH, ends[text])] - total[at])
+    return most
+
+
 def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
-    """``keep``, ``hits`` (the weight of the peculiar words of each whole text) and ``score``."""
+    """``keep``, ``hits`` (the weight of the densest stretch of each whole text) and ``score``."""
     kind = docs.schema[keep].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,10 +116,7 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = pc.replace_substring(pc.fill_null(part.column("text"), ""), "\n", " ")
-                flat, lengths = cache.texts(pc.split_pattern(texts, " "))
-                total = np.concatenate([[0], np.cumsum(flat, dtype=np.int64)])
-                ends = np.cumsum(lengths)
-                hits = total[ends] - total[ends - lengths]
+                hits = _densest(*cache.texts(pc.split_pattern(texts, " ")))
                 yield pa.RecordBatch.from_arrays([part.column(keep), pa.array(hits), pa.array(model.score(hits))], names=[keep, "hits", "score"])
 
     return docs.select(keep, F.col("text").cast("string").alias("text")).mapInArrow(run, f"`{keep}` {kind}, hits bigint, score double")

@@ -98,7 +98,7 @@ def test_toxicity(spark, spoken):
 
 
 def test_toxic_texts_of_a_small_language(spark, spoken):
-    """Made-up marks: toxic texts of one language use a word often that ordinary ones use once."""
+    """Made-up marks: toxic texts of one language use a word often that ordinary ones use once, however long they are."""
     toxic, marked = F.col("doc_id") % 7 == 0, F.col("lang") == "bb"
     once = marked & (F.col("doc_id") % 7 == 1)
     rows = spoken.withColumn("toxic", toxic.cast("int")).withColumn("text", F.concat(
@@ -106,6 +106,10 @@ def test_toxic_texts_of_a_small_language(spark, spoken):
     model = fit_toxicity(rows, rows.where("doc_id % 4 != 2").select("doc_id", "toxic"))
     found = toxicity_scores(rows, model).join(rows, "doc_id").collect()
     assert all((r.score >= 0.3) == bool(r.toxic) for r in found)
+    filler = "kalomi " * 300
+    long = spark.createDataFrame([(1, (filler + "zorkelan ") * 40), (2, filler * 20 + "zorkelan zorkelut zorkelim zorkelan " + filler * 20)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity_scores(long, model).collect()}
+    assert scores[1] < 0.3 <= scores[2]
 
 
 def test_nothing_toxic(spark, spoken):
