@@ -159,14 +159,32 @@ def _unit(embeddings: pd.Series) -> np.ndarray:
 
 
 def _audited_beam(graph: Graph, least: float) -> int:
-    """The narrowest beam that finds enough of the links that the shard's audited vectors have in it."""
-    audited = np.unique(np.linspace(0, len(graph.vectors) - 1, AUDITED).astype(int))
-    true = graph.vectors[audited] @ graph.vectors.T >= least
+    """The narrowest beam that finds enough of the links of audited vectors, on average over the vectors.
+
+    Audited are stored vectors that have links to others, and copies of stored vectors moved until
+    their cosine is just above ``least``, so that a shard with few links is tested too.
+    """
+    stored = np.unique(np.linspace(0, len(graph.vectors) - 1, AUDITED).astype(int))
+    own = graph.vectors[stored]
+    aside = np.random.default_rng(1).standard_normal(own.shape).astype(np.float32)
+    aside -= np.einsum("id,id->i", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
+    near = least + 0.1 * (1 - least)
+    audits = []
+    for queries in (own, (near * own + math.sqrt(max(1 - near * near, 0)) * aside).astype(np.float32)):
+        true = queries @ graph.vectors.T >= least
+        if queries is own:
+            true[np.arange(len(stored)), stored] = False
+        linked = true.any(1)
+        if linked.any():
+            audits.append((queries[linked], true[linked]))
+
+    def recall(queries: np.ndarray, true: np.ndarray, beam: int) -> float:
+        row, node = graph.above(queries, least, beam)
+        return (np.bincount(row, true[row, node], len(queries)) / true.sum(1)).mean()
+
     beam = BEAM
-    while beam < len(graph.vectors):
-        row, node = graph.above(graph.vectors[audited], least, beam)
-        if true[row, node].sum() >= RECALL * true.sum():
-            break
+    while beam < len(graph.vectors) and any(recall(*audit, beam) < RECALL for audit in audits):
         beam *= 2
     return min(beam, max(len(graph.vectors), 1))
 

@@ -11,7 +11,7 @@ from clickforge.llm.components import components
 from clickforge.llm.exact_dedup import DigestIndex, exact_duplicates
 from clickforge.llm.scratch import new_path
 from clickforge.llm.simhash import near_duplicates, near_links
-from clickforge.llm.vector_graph import near_vectors
+from clickforge.llm.vector_graph import Graph, _audited_beam, near_vectors
 
 
 def reachable(nodes, links):
@@ -115,5 +115,18 @@ def test_vectors(spark):
     assert np.mean([found[i].component_id == want[i] for i in want]) >= 0.98
 
 
+def test_audit_widens_beams_that_miss_links():
+    """A search that finds only the vector itself below a beam of 128, among vectors with few links."""
+    class Narrow(Graph):
+        def above(self, queries, least, beam):
+            row, node = np.nonzero(queries @ self.vectors.T >= (least if beam >= 128 else 0.9999))
+            return row, node
+
+    vectors = np.random.default_rng(0).standard_normal((600, 32)).astype(np.float32)
+    vectors[1] = vectors[0] + 0.1 * vectors[2]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert _audited_beam(Narrow(vectors, []), 0.9) == 128
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
