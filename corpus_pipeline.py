@@ -14,32 +14,54 @@ from clickforge.llm.corpus_jobs import SEQUENCE, TOXIC_FROM, table, vocabulary
 from clickforge.llm.scratch import written
 
 
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``decisions``; rows that repeat an id share its fate."""
-    ids = decisions.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+#: Column that tells rows apart, since ids can be missing or repeated.
+ROW = "row_key"
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of each row, written so that every later read finds the same keys."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key for an id, so that an operator decides on each row."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose key is a ``doc_id`` of ``rows``, without the key."""
+    return docs.join(rows.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic, by a model fitted on the labelled ones."""
+    docs = _with_keys(docs)
     model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return _keep(docs, toxicity.toxicity_scores(docs, model).where(F.col("score") < TOXIC_FROM))
+    return _keep(docs, toxicity.toxicity_scores(_by_row(docs), model).where(F.col("score") < TOXIC_FROM))
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that no language model accepts, among them those without a letter."""
+    docs = _with_keys(docs)
     model = language_id.fit_languages(docs)
-    return _keep(docs, language_id.identify_languages(docs, model).where("accepted"))
+    return _keep(docs, language_id.identify_languages(_by_row(docs), model).where("accepted"))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, the one with the largest id."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    """Keep one document of each text, the one with the largest id; a missing id loses against any other."""
+    docs = _with_keys(docs)
+    groups = exact_dedup.exact_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    last = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(F.max(F.struct("doc_id", ROW)).alias("kept"))
+    return _keep(docs, last.select(F.col(f"kept.{ROW}").alias("doc_id")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near-duplicates."""
-    return _keep(docs, simhash.near_duplicates(docs, shingle=4, budget=4).where("doc_id <=> component_id"))
+    """Keep the document with the smallest id of each group of SimHash near-duplicates; a missing id loses against any other."""
+    docs = _with_keys(docs)
+    groups = simhash.near_duplicates(_by_row(docs), shingle=4, budget=4).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    first = (docs.select(ROW, "doc_id").join(groups, ROW).groupBy("group")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)).alias("kept")))
+    return _keep(docs, first.select(F.col(f"kept.{ROW}").alias("doc_id")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
