@@ -102,12 +102,12 @@ def test_toxic_texts_of_a_small_language(spark, spoken):
     toxic, marked = F.col("doc_id") % 7 == 0, F.col("lang") == "bb"
     once = marked & (F.col("doc_id") % 7 == 1)
     rows = spoken.withColumn("toxic", toxic.cast("int")).withColumn("text", F.concat(
-        "text", F.when(toxic & marked, " zorkelan zorkelut zorkelim zorkelan").when(toxic, " you Grumbler, snotface!").when(once, " zorkelan").otherwise("")))
+        "text", F.when(toxic & marked, " zorkelan zorkelan zorkelan zorkelan").when(toxic, " you Grumbler, snotface!").when(once, " zorkelan").otherwise("")))
     model = fit_toxicity(rows, rows.where("doc_id % 4 != 2").select("doc_id", "toxic"))
     found = toxicity_scores(rows, model).join(rows, "doc_id").collect()
     assert all((r.score >= 0.3) == bool(r.toxic) for r in found)
     filler = "kalomi " * 300
-    long = spark.createDataFrame([(1, (filler + "zorkelan ") * 40), (2, filler * 20 + "zorkelan zorkelut zorkelim zorkelan " + filler * 20)], "doc_id long, text string")
+    long = spark.createDataFrame([(1, (filler + "zorkelan ") * 40), (2, filler * 20 + "zorkelan zorkelan zorkelan zorkelan " + filler * 20)], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in toxicity_scores(long, model).collect()}
     assert scores[1] < 0.3 <= scores[2]
 
