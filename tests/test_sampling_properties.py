@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from clickforge.plans import candidates, datasets, features
-from conftest import duck
+from comparison import duck
 
 SCALES = ["sf0.01", "odd"]
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from clickforge.plans import reference_sql
 from clickforge.streaming import jobs
-from conftest import bag, duck
+from comparison import bag, duck
 
 SQL = reference_sql()
 
