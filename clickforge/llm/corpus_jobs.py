@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.llm import (
-    curve_shards, exact_dedup, language_id, packing, piece_spans, simhash, token_shards, toxicity, vector_graph, warc,
+    curve_shards, decontamination, exact_dedup, fill_in_middle, language_id, packing, piece_spans, simhash, token_shards, toxicity,
+    vector_graph, warc,
 )
 from clickforge.llm.scratch import new_path
 
@@ -98,3 +99,18 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.9 or more and keep one of each group."""
     return vector_graph.near_vectors(table(spark, folder, "embeddings"), 0.9)
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, rebuild its text, and return digests of both."""
+    outputs = fill_in_middle.rearranged(table(spark, folder, "documents"))
+    return fill_in_middle.restored(outputs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"), F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words lie in passages of ten words that benchmark items have too, and of which items."""
+    found = decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
