@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.llm.sampling import stratified_sample
@@ -105,34 +105,58 @@ class LanguageModel:
         return out.ravel(), np.full(len(words), width)
 
 
+#: Bytes of text that are held as words at once.
+SLICE = 2 << 20
+
+
+def _word_costs(model: LanguageModel) -> WordCache:
+    return WordCache(model.costs, limit=400_000, dtype=np.float32)
+
+
+def _judged(texts: pa.Array, cache: WordCache, model: LanguageModel) -> list[pa.Array]:
+    """Predicted language, score, nats per letter and acceptance of each whole text."""
+    width, names = len(model.languages) + 1, np.array([*model.languages, "und"], object)
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+    flat, lengths = cache.texts(pc.split_pattern(texts, " "))
+    total = np.concatenate([np.zeros((1, width)), np.cumsum(flat.reshape(-1, width), axis=0, dtype=float)])
+    ends = np.cumsum(lengths // width)
+    sums = total[ends] - total[ends - lengths // width]
+    letters = np.round(sums[:, -1])
+    found = letters > 0
+    each = sums[:, :-1] / np.maximum(letters, 1)[:, None]
+    best = each.argmin(1) if width > 1 else np.zeros(len(each), int)
+    low = each.min(1, initial=np.inf)
+    # how sure 20 letters of the text would be
+    score = 1 / np.exp(-20 * (each - low[:, None])).sum(1) if width > 1 else np.zeros(len(each))
+    best = np.where(found, best, len(names) - 1)
+    accepted = found.copy()
+    if model.most is not None and width > 1:
+        accepted &= low <= model.most[np.minimum(best, width - 2)] + 4 * model.spread / np.sqrt(np.maximum(letters, 1))
+    return [pa.array(names[best], pa.string()), pa.array(np.where(found, score, 0.0)), pa.array(np.where(found, low, 0.0)), pa.array(accepted)]
+
+
+def is_known_language(text: Column, model: LanguageModel) -> Column:
+    """Whether a text column is accepted, for filters that keep a row's other columns out of Python."""
+    @F.arrow_udf("boolean")
+    def accepted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache = _word_costs(model)
+        for batch in batches:
+            found = [_judged(part.column(0), cache, model)[3] for part in slices(pa.record_batch([batch], ["text"]), "text", SLICE)]
+            yield pa.concat_arrays([pa.array([], pa.bool_()), *found])
+
+    return accepted(text.cast("string"))
+
+
 def _text_costs(docs: DataFrame, model: LanguageModel, keep: str) -> DataFrame:
     """``keep``, ``lang_pred``, ``score``, ``nats`` (per letter) and ``accepted`` of each whole text."""
-    kind, width = docs.schema[keep].dataType.simpleString(), len(model.languages) + 1
-    names = np.array([*model.languages, "und"], object)
+    kind = docs.schema[keep].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(model.costs, limit=400_000, dtype=np.float32)
+        cache = _word_costs(model)
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
-                texts = pc.replace_substring(pc.fill_null(part.column("text"), ""), "\n", " ")
-                flat, lengths = cache.texts(pc.split_pattern(texts, " "))
-                total = np.concatenate([np.zeros((1, width)), np.cumsum(flat.reshape(-1, width), axis=0, dtype=float)])
-                ends = np.cumsum(lengths // width)
-                sums = total[ends] - total[ends - lengths // width]
-                letters = np.round(sums[:, -1])
-                found = letters > 0
-                each = sums[:, :-1] / np.maximum(letters, 1)[:, None]
-                best = each.argmin(1) if width > 1 else np.zeros(len(each), int)
-                low = each.min(1, initial=np.inf)
-                # how sure 20 letters of the text would be
-                score = 1 / np.exp(-20 * (each - low[:, None])).sum(1) if width > 1 else np.zeros(len(each))
-                best = np.where(found, best, len(names) - 1)
-                accepted = found.copy()
-                if model.most is not None and width > 1:
-                    accepted &= low <= model.most[np.minimum(best, width - 2)] + 4 * model.spread / np.sqrt(np.maximum(letters, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(keep), pa.array(names[best], pa.string()), pa.array(np.where(found, score, 0.0)), pa.array(np.where(found, low, 0.0)),
-                     pa.array(accepted)], names=[keep, "lang_pred", "score", "nats", "accepted"])
+            for part in slices(batch, "text", SLICE):
+                yield pa.RecordBatch.from_arrays([part.column(keep), *_judged(part.column("text"), cache, model)],
+                                                 names=[keep, "lang_pred", "score", "nats", "accepted"])
 
     return (docs.select(keep, F.col("text").cast("string").alias("text"))
             .mapInArrow(run, f"`{keep}` {kind}, lang_pred string, score double, nats double, accepted boolean"))

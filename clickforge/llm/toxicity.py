@@ -107,6 +107,25 @@ def _densest(flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return most
 
 
+def _scored(texts: pa.Array, cache: WordCache, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each text's densest stretch, and its score."""
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+    hits = _densest(*cache.texts(pc.split_pattern(texts, " ")))
+    return hits, model.score(hits)
+
+
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """The score of a text column, for filters that keep a row's other columns out of Python."""
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache = WordCache(model.hits, dtype=np.int32)
+        for batch in batches:
+            found = [_scored(part.column(0), cache, model)[1] for part in slices(pa.record_batch([batch], ["text"]), "text")]
+            yield pa.array(np.concatenate([np.empty(0), *found]), pa.float64())
+
+    return score(text.cast("string"))
+
+
 def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
     """``keep``, ``hits`` (the weight of the densest stretch of each whole text) and ``score``."""
     kind = docs.schema[keep].dataType.simpleString()
@@ -115,9 +134,8 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
         cache = WordCache(model.hits, dtype=np.int32)
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = pc.replace_substring(pc.fill_null(part.column("text"), ""), "\n", " ")
-                hits = _densest(*cache.texts(pc.split_pattern(texts, " ")))
-                yield pa.RecordBatch.from_arrays([part.column(keep), pa.array(hits), pa.array(model.score(hits))], names=[keep, "hits", "score"])
+                found = map(pa.array, _scored(part.column("text"), cache, model))
+                yield pa.RecordBatch.from_arrays([part.column(keep), *found], names=[keep, "hits", "score"])
 
     return docs.select(keep, F.col("text").cast("string").alias("text")).mapInArrow(run, f"`{keep}` {kind}, hits bigint, score double")
 
