@@ -14,13 +14,12 @@ from clickforge.llm.corpus_jobs import SEQUENCE, TOXIC_FROM, table, vocabulary
 from clickforge.llm.scratch import written
 
 
-#: Column that tells rows apart, since ids can be missing or repeated.
+#: Column that tells rows apart, since ids can be missing or repeated. Rows with the same id and text share it.
 ROW = "row_key"
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of each row, written so that every later read finds the same keys."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -29,39 +28,39 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose key is a ``doc_id`` of ``rows``, without the key."""
-    return docs.join(rows.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
+    """Rows of ``docs`` whose key is in ``rows``, without the key and without repeated rows.
+
+    This is the one time that a stage moves whole texts; both steps use the same shuffle.
+    """
+    return docs.join(rows.select(ROW), ROW, "left_semi").dropDuplicates([ROW, "doc_id", "text"]).drop(ROW)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic, by a model fitted on the labelled ones."""
-    docs = _with_keys(docs)
     model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return _keep(docs, toxicity.toxicity_scores(_by_row(docs), model).where(F.col("score") < TOXIC_FROM))
+    return docs.where(toxicity.toxicity_of(F.col("text"), model) < TOXIC_FROM)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that no language model accepts, among them those without a letter."""
-    docs = _with_keys(docs)
-    model = language_id.fit_languages(docs)
-    return _keep(docs, language_id.identify_languages(_by_row(docs), model).where("accepted"))
+    return docs.where(language_id.is_known_language(F.col("text"), language_id.fit_languages(docs)))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest id; a missing id loses against any other."""
     docs = _with_keys(docs)
-    groups = exact_dedup.exact_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
-    last = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(F.max(F.struct("doc_id", ROW)).alias("kept"))
-    return _keep(docs, last.select(F.col(f"kept.{ROW}").alias("doc_id")))
+    groups = exact_dedup.exact_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.col("text_sha256").alias("group"))
+    last = docs.select(ROW, "doc_id").join(groups.distinct(), ROW).groupBy("group").agg(F.max(F.struct("doc_id", ROW)).alias("kept"))
+    return _keep(docs, last.select("kept.*"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near-duplicates; a missing id loses against any other."""
     docs = _with_keys(docs)
     groups = simhash.near_duplicates(_by_row(docs), shingle=4, budget=4).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
-    first = (docs.select(ROW, "doc_id").join(groups, ROW).groupBy("group")
+    first = (docs.select(ROW, "doc_id").join(groups.distinct(), ROW).groupBy("group")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)).alias("kept")))
-    return _keep(docs, first.select(F.col(f"kept.{ROW}").alias("doc_id")))
+    return _keep(docs, first.select("kept.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
