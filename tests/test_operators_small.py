@@ -51,7 +51,7 @@ def test_stratified_split_is_exact_under_repartition(spark):
     rows = [(i, 1 if i % 20 == 0 else 0) for i in range(1000)] + [(7, 0)]  # one repeated row
     df = spark.createDataFrame(rows, "impression_id long, label int")
     a = stratified_split(df, "impression_id").groupBy("split", "label").count().collect()
-    b = stratified_split(df.repartition(7), "impression_id", rows_per_bucket=50)
+    b = stratified_split(df.repartition(7), "impression_id", collected=50)
     counts = {(r.split, r.label): r["count"] for r in a}
     assert counts == {(r.split, r.label): r["count"] for r in b.groupBy("split", "label").count().collect()}
     n = 1001
