@@ -35,11 +35,11 @@ COMPACT_CATEGORICALS = (
 # Numeric candidates of the compact feature set, in selection order.
 COMPACT_NUMERICS = ("price_robust", "user_click_count", "user_click_rate", "user_avg_price")
 
-# Categorical features of the wide feature set.
+# Categorical features of the wide feature set. Ids with many values enter as their hashes, which bounds the vocabulary.
 WIDE_CATEGORICALS = (
-    "user_id", "cms_segid", "cms_group_id", "final_gender_code", "age_level", "pvalue_level",
-    "shopping_level", "occupation", "new_user_class_level", "adgroup_id", "cate_id",
-    "campaign_id", "customer_id", "brand", "pid", "age_gender", "cate_brand",
+    "user_id_hash", "cms_segid", "cms_group_id", "final_gender_code", "age_level", "pvalue_level",
+    "shopping_level", "occupation", "new_user_class_level", "adgroup_id_hash", "cate_id",
+    "campaign_id_hash", "customer_id_hash", "brand", "pid", "age_gender", "cate_brand",
 )
 
 # Inputs of the two towers.

@@ -112,7 +112,7 @@ def fit_label_encoder(df: DataFrame, cols, spare: bool = False, rows_per_range:
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range)).cast("int").alias("_ranges"),
         F.min("_key").cast("double").alias("_lo"), F.max("_key").cast("double").alias("_hi")))
     width = (F.col("_hi") - F.col("_lo")) / F.col("_ranges")
-    in_range = F.when(F.col("_ranges") <= 1, F.lit(0)).otherwise(
+    in_range = F.when((F.col("_ranges") <= 1) | (width == 0), F.lit(0)).otherwise(
         F.least(F.floor((F.col("_key").cast("double") - F.col("_lo")) / width), F.col("_ranges") - 1).cast("int"))
     # A missing value sorts last in an integer feature and first in a text feature.
     missing = F.when(F.col("feature").isin(*numeric), F.col("_ranges")).otherwise(F.lit(-1)) if numeric else F.lit(-1)

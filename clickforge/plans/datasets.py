@@ -96,11 +96,11 @@ def approx_behavior_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.user_key_counts(tb.behaviors(spark, data_dir), "cate")
+    return agg.user_key_counts(tb.behaviors_or_empty(spark, data_dir), "cate")
 
 
 def user_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.user_key_counts(tb.behaviors(spark, data_dir), "brand")
+    return agg.user_key_counts(tb.behaviors_or_empty(spark, data_dir), "brand")
 
 
 ENRICH_COLUMNS = ("impression_id", "user_id", "adgroup_id", "time_stamp", "pid", "label",
@@ -263,7 +263,7 @@ def user_interest_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL, so actions without a category or brand count only in the long tables. Each
     map holds one entry per distinct value of the user, bounded by the catalogue.
     """
-    behaviors = tb.behaviors(spark, data_dir)
+    behaviors = tb.behaviors_or_empty(spark, data_dir)
 
     def as_map(key: str, out: str) -> DataFrame:
         counts = agg.user_key_counts(behaviors.filter(F.col(key).isNotNull()), key)

@@ -152,8 +152,8 @@ def _saved(df: DataFrame, state_path: str | None, name: str) -> DataFrame:
 
 
 def wide_features(dataset: DataFrame, q: float = 0.99, state_path: str | None = None):
-    """Wide feature set of a split dataset: clipped and standardised price, four id hashes,
-    two crosses and seventeen encoded categoricals. Returns (features, state tables)."""
+    """Wide feature set of a split dataset: clipped and standardised price and seventeen
+    encoded categoricals, among them four id hashes and two crosses. Returns (features, state tables)."""
     spark = dataset.sparkSession
     dataset = dataset.persist()  # fitted several times below; recomputed from lineage if an executor is lost
     train = dataset.filter(F.col("split") == "train")
@@ -168,8 +168,7 @@ def wide_features(dataset: DataFrame, q: float = 0.99, state_path: str | None =
     df = df.withColumn("age_gender", cross("age_level", "final_gender_code")).withColumn("cate_brand", cross("cate_id", "brand"))
     vocab = _saved(ft.fit_label_encoder(df, WIDE_CATEGORICALS), state_path, "vocabulary")
     enc = ft.apply_label_encoder(df, vocab, WIDE_CATEGORICALS)
-    cols = ["impression_id", "split", "label", *WIDE_CATEGORICALS, "price_cleaned", "price_normalized",
-            "user_id_hash", "adgroup_id_hash", "campaign_id_hash", "customer_id_hash"]
+    cols = ["impression_id", "split", "label", *WIDE_CATEGORICALS, "price_cleaned", "price_normalized"]
     scalers = spark.createDataFrame([("price_cap", cap), ("price_mean", mean), ("price_std", std)], "name string, value double")
     return enc.select(*cols), {"vocabulary": vocab, "scalers": scalers}
 

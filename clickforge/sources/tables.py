@@ -102,6 +102,12 @@ def behaviors(spark: SparkSession, data_dir: str) -> DataFrame | None:
         raise
 
 
+def behaviors_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical behaviour log; without one, no rows."""
+    found = behaviors(spark, data_dir)
+    return canonical(spark.createDataFrame([], RAW_SCHEMAS["behavior_log"]), "behavior_log") if found is None else found
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a delimited file with a header, binding columns by their trimmed names.
 

@@ -2,6 +2,7 @@
 dense sorted codes, clipped and scaled prices, train-only user statistics, the ANOVA
 selection and the model input description."""
 
+import hashlib
 import os
 
 import numpy as np
@@ -46,6 +47,9 @@ def test_wide_features_match_brute_force(spark, folder, dataset):
     raw, got = _one_per_impression(dataset), _one_per_impression(wide)
     assert set(raw.index) == set(got.index)
     got = got.loc[raw.index]
+    for c in ("user_id", "adgroup_id", "campaign_id", "customer_id"):
+        for table in (raw, dataset := dataset.copy()):
+            table[f"{c}_hash"] = [int(hashlib.md5(f"42|hash|{v}".encode()).hexdigest()[:13], 16) % 1000 for v in table[c]]
     assert (got["split"] == raw["split"]).all() and (got["label"] == raw["label"]).all()
     for c in WIDE_CATEGORICALS:
         codes = _codes(dataset[c])
@@ -56,8 +60,6 @@ def test_wide_features_match_brute_force(spark, folder, dataset):
     mean, std = clipped.mean(), clipped.std() or 1.0
     assert np.allclose(got["price_cleaned"], np.minimum(raw["price"], cap))
     assert np.allclose(got["price_normalized"], (np.minimum(raw["price"], cap) - mean) / std)
-    for c in ("user_id_hash", "adgroup_id_hash", "campaign_id_hash", "customer_id_hash"):
-        assert got[c].between(0, 999).all(), c
 
 
 def test_compact_features_match_brute_force(spark, folder, dataset):

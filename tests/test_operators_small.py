@@ -240,3 +240,16 @@ def test_user_interest_maps_round_trip(spark, data_root):
     want = datasets.user_category_counts(spark, folder).filter(F.col("cate").isNotNull())
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
     assert maps.count() == maps.select("user_id").distinct().count()
+
+
+def test_label_codes_of_texts_that_begin_alike(spark):
+    from clickforge.operators.features import fit_label_encoder
+    df = spark.createDataFrame([(f"https://{i:02d}",) for i in range(20)], "site string")
+    vocab = fit_label_encoder(df, ["site"], rows_per_range=5).collect()
+    assert {r.value: r.code for r in vocab} == {f"https://{i:02d}": i for i in range(20)}
+
+
+def test_jobs_without_a_behavior_log(spark, tmp_path):
+    from clickforge.plans import datasets
+    for job in (datasets.user_category_counts, datasets.user_brand_counts, datasets.user_interest_maps):
+        assert job(spark, str(tmp_path)).count() == 0
