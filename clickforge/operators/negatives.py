@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from clickforge.config import SEED, SIMILARITY_WEIGHT, TOP_K
+from clickforge.config import POPULARITY_BAND, SEED, SIMILARITY_WEIGHT, TOP_K
 from clickforge.functions.hashing import uniform
 from clickforge.operators.ranking import dense_index
+from clickforge.operators.similarity import known_popularity, popularity_lists
 
 OUT_COLS = ("request_id", "user_id", "item_id", "negative_item_id")
 
@@ -57,21 +58,27 @@ def _attempt_round(req: DataFrame, pool: DataFrame, keys, exclusions, n: int, ta
 
 
 def draw_from_pool(requests: DataFrame, pool: DataFrame, exclusions: DataFrame | None, n: int, tag: str,
-                   attempts=(16,), seed: int = SEED, single_pool_size: int | None = None) -> DataFrame:
+                   attempts=None, seed: int = SEED, single_pool_size: int | None = None) -> DataFrame:
     """Up to ``n`` distinct allowed pool members per request, uniformly without replacement.
 
     ``requests``: request_id, user_id, item_id and, unless the pool is a single one of
-    ``single_pool_size`` members, pool_key. ``pool``: (pool_key,) pos (1..size),
-    negative_item_id. ``exclusions``: user_id, item_id pairs never to draw.
+    ``single_pool_size`` members, pool_key; with a column pool_size, a request draws from
+    that many first positions. ``pool``: (pool_key,) pos (1..size), negative_item_id.
+    ``exclusions``: user_id, item_id pairs never to draw.
 
     Each round draws positions uniformly and keeps the first ``n`` distinct allowed
-    hits; requests still short after every round list their whole pool (positions
-    exploded and equi-joined), so the result is exact and never needs a cross join.
+    hits. By default there is one round of 12 + 4n draws. Of a pool of 4n members or more these
+    meet 2.5n different ones on average, so what is left short has a small pool or a user who excluded
+    most of it. Such requests list their whole pool (positions exploded and equi-joined), so the
+    result is exact and never needs a cross join.
     """
+    attempts = attempts or (12 + 4 * n,)
     keys = [] if single_pool_size is not None else ["pool_key"]
     pool = pool.withColumn("pos", F.col("pos").cast("long"))
     if single_pool_size is not None:
         req = requests.withColumn("pool_size", F.lit(single_pool_size).cast("long"))
+    elif "pool_size" in requests.columns:
+        req = requests
     else:
         sizes = pool.groupBy("pool_key").agg(F.max("pos").alias("pool_size"))
         req = requests.join(sizes, "pool_key")
@@ -147,13 +154,44 @@ def similar_negatives(requests: DataFrame, neighbors: DataFrame, exclusions: Dat
     return drawn.select(*OUT_COLS)
 
 
-def popular_negatives(requests: DataFrame, band: DataFrame, exclusions: DataFrame | None, n: int = 1,
-                      seed: int = SEED, tag: str = "popular") -> DataFrame:
-    """Up to ``n`` uniform draws from the request item's popularity band candidates that
-    the user may see; ``band`` is ``popularity_band_join`` output (already nearest ``top_k``)."""
-    pool = band.select(F.col("item_id").alias("pool_key"), F.col("rank").alias("pos"),
-                       F.col("candidate_id").alias("negative_item_id"))
-    return draw_from_pool(requests.withColumn("pool_key", F.col("item_id")), pool, exclusions, n, tag, seed=seed)
+def _places_taken(asked: DataFrame, lists: DataFrame, exclusions: DataFrame, top_k: int) -> DataFrame:
+    """Per ``user_id`` and ``p``: how many excluded items come before the user's ``top_k``-th allowed one.
+
+    The i-th excluded item at rank r has r - i allowed ones before it.
+    """
+    excluded = exclusions.select("user_id", F.col("item_id").alias("candidate_id"))
+    ranks = asked.join(excluded, "user_id").join(lists.select("p", "rank", "candidate_id"), ["p", "candidate_id"])
+    order = F.row_number().over(Window.partitionBy("user_id", "p").orderBy("rank"))
+    return ranks.withColumn("_i", order).filter(F.col("rank") - F.col("_i") < top_k).groupBy("user_id", "p").agg(F.count(F.lit(1)).alias("taken"))
+
+
+def popular_negatives(requests: DataFrame, popularity: DataFrame, exclusions: DataFrame | None, n: int = 1,
+                      band=POPULARITY_BAND, top_k: int = TOP_K, seed: int = SEED, tag: str = "popular") -> DataFrame:
+    """Up to ``n`` uniform draws from the ``top_k`` allowed items nearest in popularity to the request's item.
+
+    ``popularity`` holds ``item_id`` and ``popularity``; ``band`` bounds candidates by multiples of the
+    item's own. Not allowed are a user's excluded items and the items of the user's own requests; they
+    take no place among the ``top_k``. So a popularity's ranked list is read further by as many
+    items as one of its users excluded in the band.
+    """
+    own = requests.select("user_id", "item_id")
+    exclusions = (own if exclusions is None else own.unionByName(exclusions.select("user_id", "item_id"))).distinct()
+    req = known_popularity(requests, popularity).drop("known").persist()
+    asked = req.select("user_id", "p").distinct()
+    levels = (exclusions.join(popularity.select("item_id", F.col("popularity").alias("level")), "item_id")
+              .groupBy("user_id", "level").agg(F.count(F.lit(1)).alias("n")))
+    inside = (F.col("level") >= F.col("p") * F.lit(band[0])) & (F.col("level") <= F.col("p") * F.lit(band[1]))
+    further = (asked.join(levels, "user_id").filter(inside).groupBy("user_id", "p").agg(F.sum("n").alias("n"))
+               .groupBy("p").agg(F.max("n").alias("further")))
+    depths = (asked.select("p").distinct().join(further, "p", "left")
+              .select("p", (F.lit(top_k) + F.coalesce("further", F.lit(0))).alias("depth")))
+    lists = popularity_lists(depths, popularity, *band).persist()
+    sizes = lists.groupBy("p").agg(F.max("rank").alias("size"))
+    req = (req.join(sizes, "p").join(_places_taken(asked, lists, exclusions, top_k), ["user_id", "p"], "left")
+           .withColumn("pool_size", F.least("size", F.lit(top_k) + F.coalesce("taken", F.lit(0))).cast("long"))
+           .select("request_id", "user_id", "item_id", F.col("p").alias("pool_key"), "pool_size"))
+    pool = lists.select(F.col("p").alias("pool_key"), F.col("rank").alias("pos"), F.col("candidate_id").alias("negative_item_id"))
+    return draw_from_pool(req, pool, exclusions, n, tag, seed=seed)
 
 
 def hybrid_negatives(similar: DataFrame, popular: DataFrame, n: int = 1, similarity_weight: float = SIMILARITY_WEIGHT,
@@ -197,27 +235,30 @@ STRATEGIES = ("random", "similarity_based", "popularity_based", "hybrid")
 
 def sample_negatives(requests: DataFrame, strategy: str, exclusions: DataFrame | None, n: int = 1, *,
                      items: DataFrame | None = None, neighbors: DataFrame | None = None,
-                     band: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+                     popularity: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """Negatives by strategy name: 'similarity_based', 'popularity_based', 'hybrid' or 'random'.
 
     Any other name warns and draws at random. ``items`` (a table with ``adgroup_id``) serves
-    random draws, ``neighbors`` (cosine join output) similarity draws and ``band``
-    (popularity band output) popularity draws. Without a popularity table (``band`` is None)
-    these are random; an ad with an empty band gets no negative.
+    random draws, ``neighbors`` (cosine join output) similarity draws and ``popularity``
+    (``item_id``, ``popularity``) popularity draws. Without a popularity table, or with an empty
+    one, these are random; an ad with an empty band gets no negative.
     """
     import warnings
     if strategy not in STRATEGIES:
         warnings.warn(f"unknown negative sampling strategy {strategy!r}; drawing at random")
         strategy = "random"
+
+    def popular(n: int) -> DataFrame:
+        if popularity is None or popularity.isEmpty():
+            return random_negatives(requests, items, exclusions, n, seed=seed)
+        return popular_negatives(requests, popularity, exclusions, n, seed=seed)
+
     if strategy == "similarity_based":
         return similar_negatives(requests, neighbors, exclusions, n, seed=seed)
     if strategy == "popularity_based":
-        if band is None:
-            return random_negatives(requests, items, exclusions, n, seed=seed)
-        return popular_negatives(requests, band, exclusions, n, seed=seed)
+        return popular(n)
     if strategy == "hybrid":
-        return hybrid_negatives(similar_negatives(requests, neighbors, exclusions, 2 * n, seed=seed),
-                                popular_negatives(requests, band, exclusions, 2 * n, seed=seed), n, seed=seed)
+        return hybrid_negatives(similar_negatives(requests, neighbors, exclusions, 2 * n, seed=seed), popular(2 * n), n, seed=seed)
     return random_negatives(requests, items, exclusions, n, seed=seed)
 
 

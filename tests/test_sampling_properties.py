@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from clickforge.operators import negatives
 from clickforge.plans import candidates, datasets, features
 from comparison import duck
 
@@ -73,33 +74,58 @@ def test_similar_negatives_come_from_the_pool(spark, folder):
         assert row.negative_item_id in _similar_pool(row.item_id, clicked[row.user_id], cos, 3)
 
 
-def test_popular_negatives_come_from_the_band(spark, folder):
+def _popular_pools(imps, pop, clicked, size=1000):
+    """The pool of a (user, clicked ad): clicked ads leave before the nearest ones are taken."""
+    level = dict(zip(pop.item_id.tolist(), pop.popularity.tolist()))
+    ids, values = pop.item_id.to_numpy(), pop.popularity.to_numpy()
+    pools = {}
+    for user, item in {(u, p) for u, p in zip(imps.user, imps.adgroup_id)}:
+        p = level.get(item, 0)
+        near = (values >= 0.5 * p) & (values <= 2 * p) & ~np.isin(ids, list(clicked[user] | {item}))
+        order = np.lexsort((ids[near], np.abs(values[near] - p)))[:size]
+        pools[user, item] = set(ids[near][order].tolist())
+    return pools
+
+
+def test_popular_negatives_come_from_the_nearest_allowed_ads(spark, folder):
     imps, _, pop = _load(folder)
     pos, clicked = _clicked(imps)
-    band = duck(folder).execute(open(os.path.join(os.path.dirname(candidates.__file__), "sql",
-                                                  "popularity_band_candidates.sql")).read()).df()
-    pools = band.groupby("item_id")["candidate_id"].apply(set).to_dict()
+    pools = _popular_pools(pos, pop, clicked)
     got = candidates.popular_negatives(spark, folder).toPandas()
     requests = pos.drop_duplicates("impression_id")
-    expect = {r for r, u, p in zip(requests.impression_id, requests.user, requests.adgroup_id)
-              if pools.get(p, set()) - clicked[u]}
+    expect = {r for r, u, p in zip(requests.impression_id, requests.user, requests.adgroup_id) if pools[u, p]}
     assert set(got.request_id) == expect and len(got) == len(expect)
     for row in got.itertuples():
-        assert row.negative_item_id in pools[row.item_id] - clicked[row.user_id]
+        assert row.negative_item_id in pools[row.user_id, row.item_id]
+
+
+def test_clicked_ads_take_no_place_in_the_popularity_pool(spark):
+    """User 1 clicked the ten nearest ads of ad 0, user 2 only ad 0; both pools hold the next five."""
+    popularity = spark.createDataFrame([(i, 100 + i // 2) for i in range(40)], "item_id long, popularity long")
+    requests = spark.createDataFrame([(1, 1, 0), (2, 2, 0)], "request_id long, user_id long, item_id long")
+    clicks = spark.createDataFrame([(1, i) for i in range(11)], "user_id long, item_id long")
+    got = negatives.popular_negatives(requests, popularity, clicks, n=9, top_k=5).toPandas()
+    pools = got.groupby("request_id")["negative_item_id"].apply(sorted).to_dict()
+    assert pools == {1: [11, 12, 13, 14, 15], 2: [1, 2, 3, 4, 5]}
+
+
+def test_many_draws_are_spread_over_the_catalogue(spark):
+    requests = spark.createDataFrame([(r, r, 0) for r in range(50)], "request_id long, user_id long, item_id long")
+    catalogue = spark.range(2000).withColumnRenamed("id", "adgroup_id")
+    drawn = negatives.random_negatives(requests, catalogue, None, n=100).toPandas()
+    assert len(drawn) == len(drawn.drop_duplicates()) == 5000 and 0 not in set(drawn.negative_item_id)
+    assert np.histogram(drawn.negative_item_id, 4, (0, 2000))[0].min() > 1100
 
 
 def test_hybrid_negatives_come_from_either_pool(spark, folder):
-    imps, vec, _ = _load(folder)
+    imps, vec, pop = _load(folder)
     pos, clicked = _clicked(imps)
     cos = _cosines(vec)
-    band = duck(folder).execute(open(os.path.join(os.path.dirname(candidates.__file__), "sql",
-                                                  "popularity_band_candidates.sql")).read()).df()
-    pools = band.groupby("item_id")["candidate_id"].apply(set).to_dict()
+    pools = _popular_pools(pos, pop, clicked)
     got = candidates.hybrid_negatives(spark, folder).toPandas()
     assert len(got) == got.request_id.nunique()
     for row in got.itertuples():
-        allowed = set(_similar_pool(row.item_id, clicked[row.user_id], cos, 6)) | (pools.get(row.item_id, set()) - clicked[row.user_id])
-        assert row.negative_item_id in allowed
+        assert row.negative_item_id in set(_similar_pool(row.item_id, clicked[row.user_id], cos, 6)) | pools[row.user_id, row.item_id]
 
 
 def test_batch_negatives_honour_item_exclusions(spark, folder):
