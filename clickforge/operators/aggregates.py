@@ -58,14 +58,28 @@ def behavior_profile(behaviors: DataFrame, before_ts: int | None = None, approxi
     return _finish_profile(agg)
 
 
-def profile_from_counts(behaviors: DataFrame, cate_counts: DataFrame, brand_counts: DataFrame) -> DataFrame:
-    """The behaviour profile with its distinct counts taken from per-(user, key) count tables.
+def action_counts(behaviors: DataFrame) -> DataFrame:
+    """Actions per user, category and brand: all that the profile and the count tables need of the log.
+
+    A user with a large share of the log spreads over as many groups as they met categories and brands.
+    """
+    return behaviors.groupBy("user_id", "cate", "brand").agg(
+        F.count(F.lit(1)).alias("n"), *_tag_counts(), F.max("time_stamp").alias("max_ts"))
+
+
+def key_counts(actions: DataFrame, key: str) -> DataFrame:
+    """``user_key_counts`` from ``action_counts``."""
+    return actions.groupBy("user_id", key).agg(F.sum("n").alias("n"))
+
+
+def profile_from_counts(actions: DataFrame, cate_counts: DataFrame, brand_counts: DataFrame) -> DataFrame:
+    """The behaviour profile from ``action_counts`` and the count tables of categories and brands.
 
     When those tables are built anyway, this replaces the row expansion of two exact
-    distinct counts by one plain aggregation of the log and two small per-user counts.
+    distinct counts by sums over tables smaller than the log.
     """
-    base = behaviors.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_actions"), *_tag_counts(),
-                                            F.max("time_stamp").alias("max_ts"))
+    base = actions.groupBy("user_id").agg(F.sum("n").alias("total_actions"), *[F.sum(f"{t}_count").alias(f"{t}_count") for t in BEHAVIOR_TAGS],
+                                          F.max("max_ts").alias("max_ts"))
     uc = cate_counts.groupBy("user_id").agg(F.count("cate").alias("unique_cates_count"))
     ub = brand_counts.groupBy("user_id").agg(F.count("brand").alias("unique_brands_count"))
     return _finish_profile(base.join(uc, "user_id").join(ub, "user_id"))

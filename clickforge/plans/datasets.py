@@ -20,7 +20,10 @@ from clickforge.operators.joins import attach_behavior, coverage, enrich
 from clickforge.operators.splits import sample_fraction, split_by_day, stratified_split
 from clickforge.sources import tables as tb
 from clickforge.sources.storage import output_path, write_and_reload, write_splits, write_table
+from clickforge.streaming.merge import key_bucket, refresh_buckets
 
+#: Buckets of the popularity table; raise it with the catalogue.
+POPULARITY_BUCKETS = 64
 IMPRESSION_COLUMNS = ("impression_id", "user_id", "time_stamp", "adgroup_id", "pid", "label")
 PROFILE_SCHEMA = T.StructType(
     [T.StructField("user_id", T.LongType())]
@@ -75,13 +78,14 @@ def profile_or_empty(spark: SparkSession, behaviors: DataFrame | None, **kw) ->
 
 def behavior_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every user of the whole behaviour log and write it with per-user category
-    and brand counts. Without a behaviour log there is no profile and nothing is written."""
+    and brand counts. The log is read once. Without a behaviour log there is no profile and nothing is written."""
     behaviors = tb.behaviors(spark, data_dir)
     if behaviors is None:
         return spark.createDataFrame([], PROFILE_SCHEMA)
-    cates = write_and_reload(spark, agg.user_key_counts(behaviors, "cate"), output_path(spark, data_dir, "user_category_counts"))
-    brands = write_and_reload(spark, agg.user_key_counts(behaviors, "brand"), output_path(spark, data_dir, "user_brand_counts"))
-    profile = agg.profile_from_counts(behaviors, cates, brands)
+    actions = write_and_reload(spark, agg.action_counts(behaviors), output_path(spark, data_dir, "user_action_counts"))
+    cates = write_and_reload(spark, agg.key_counts(actions, "cate"), output_path(spark, data_dir, "user_category_counts"))
+    brands = write_and_reload(spark, agg.key_counts(actions, "brand"), output_path(spark, data_dir, "user_brand_counts"))
+    profile = agg.profile_from_counts(actions, cates, brands)
     return write_and_reload(spark, profile, output_path(spark, data_dir, "behavior_profile"))
 
 
@@ -168,10 +172,14 @@ def leave_one_out_click_stats(spark: SparkSession, data_dir: str, test_day: int
 
 
 def popularity_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert stored popularity with click counts of the impression log and write the result."""
+    """Upsert stored popularity with click counts of the impression log into a bucketed table.
+
+    Only buckets with a changed count are rewritten, none by a rerun on the same log."""
     current = tb.read_table(spark, data_dir, "item_popularity")
     merged = agg.upsert_popularity(current, agg.click_counts(tb.impressions(spark, data_dir)))
-    return write_and_reload(spark, merged, output_path(spark, data_dir, "item_popularity"))
+    path = output_path(spark, data_dir, "item_popularity_buckets")
+    refresh_buckets(merged.withColumn("bucket", key_bucket("item_id", POPULARITY_BUCKETS)), path)
+    return spark.read.schema("item_id bigint, popularity bigint, bucket int").parquet(path).drop("bucket")
 
 
 COMPLETE_COLUMNS = (
@@ -236,10 +244,10 @@ def staged(spark: SparkSession, data_dir: str, name: str):
     return lambda df: write_and_reload(spark, df, output_path(spark, data_dir, name))
 
 
-def sampled_dataset_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The sampled, split dataset written once as table ``name``, for jobs that fit several
-    states on it (each fit would otherwise redo the sample, joins and split)."""
-    df = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir),
+def split_dataset_table(spark: SparkSession, data_dir: str, name: str, fraction: float = 1.0) -> DataFrame:
+    """Impressions with filled attributes, split and written once as table ``name``, for jobs that fit
+    several states on them (each fit would otherwise redo the joins and the split)."""
+    df = sampled_dataset_frame(tb.impressions(spark, data_dir), tb.users(spark, data_dir), tb.ads(spark, data_dir), fraction,
                                stage=staged(spark, data_dir, f"{name}_rows"))
     return write_and_reload(spark, df, output_path(spark, data_dir, name))
 

@@ -18,7 +18,7 @@ from clickforge.functions.dates import before_day, up_to_day
 from clickforge.operators import features as ft
 from clickforge.operators.aggregates import user_click_stats as click_stats
 from clickforge.operators.joins import enrich
-from clickforge.plans.datasets import sampled_dataset_table, train_with_price
+from clickforge.plans.datasets import split_dataset_table, train_with_price
 from clickforge.sources import tables as tb
 from clickforge.sources.storage import output_path, save_state, write_and_reload
 
@@ -153,9 +153,9 @@ def _saved(df: DataFrame, state_path: str | None, name: str) -> DataFrame:
 
 def wide_features(dataset: DataFrame, q: float = 0.99, state_path: str | None = None):
     """Wide feature set of a split dataset: clipped and standardised price and seventeen
-    encoded categoricals, among them four id hashes and two crosses. Returns (features, state tables)."""
+    encoded categoricals, among them four id hashes and two crosses. Returns (features, state tables).
+    The dataset is read several times, so it should be a written table."""
     spark = dataset.sparkSession
-    dataset = dataset.persist()  # fitted several times below; recomputed from lineage if an executor is lost
     train = dataset.filter(F.col("split") == "train")
     counts = ft.weighted_values(train, F.coalesce(F.col("price"), F.lit(0.0))).cache()
     cap = ft.fit_quantile_clip(counts, q)
@@ -178,7 +178,6 @@ def compact_features(dataset: DataFrame, k: int = 3, state_path: str | None = No
     click statistics (0 for unseen users), seven encoded categoricals and copies of the
     best ``k`` numerics by ANOVA F as ``<col>_selected``. Returns (features, state, selected)."""
     spark = dataset.sparkSession
-    dataset = dataset.persist()  # fitted several times below; recomputed from lineage if an executor is lost
     train = dataset.filter(F.col("split") == "train")
     price = F.coalesce(F.col("price"), F.lit(0.0))
     med, iqr = ft.fit_robust_scale(ft.weighted_values(train, price))
@@ -203,8 +202,8 @@ def compact_features(dataset: DataFrame, k: int = 3, state_path: str | None = No
 
 
 def wide_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide features of the sampled dataset; vocabulary and scalers are saved as tables."""
-    dataset = sampled_dataset_table(spark, data_dir, "wide_feature_dataset")
+    """Wide features of all impressions up to the test day; vocabulary and scalers are saved as tables."""
+    dataset = split_dataset_table(spark, data_dir, "wide_feature_dataset")
     path = output_path(spark, data_dir, "wide_feature_state")
     feats, state = wide_features(dataset, state_path=path)
     save_state({k: v for k, v in state.items() if k != "vocabulary"}, path)
@@ -212,8 +211,8 @@ def wide_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact features of the sampled dataset; fitted state is saved as tables."""
-    dataset = sampled_dataset_table(spark, data_dir, "compact_feature_dataset")
+    """Compact features of all impressions up to the test day; fitted state is saved as tables."""
+    dataset = split_dataset_table(spark, data_dir, "compact_feature_dataset")
     path = output_path(spark, data_dir, "compact_feature_state")
     feats, state, _ = compact_features(dataset, state_path=path)
     save_state({k: v for k, v in state.items() if k != "vocabulary"}, path)

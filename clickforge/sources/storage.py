@@ -53,13 +53,13 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
     return spark.read.parquet(path)
 
 
-def write_splits(df: DataFrame, path: str, split_col: str = "split", mode: str = "overwrite") -> None:
-    """Write train and test rows as one table partitioned by split.
+def write_splits(df: DataFrame, path: str, split_col: str = "split", mode: str = "overwrite", separate: bool = False) -> None:
+    """Write train and test rows as one table partitioned by split, replacing the earlier table.
 
-    With ``mode='overwrite'`` only the splits present in ``df`` are replaced, so
-    writing train and test separately, or twice, never leaves duplicates.
+    With ``separate``, only the splits present in ``df`` are replaced, so that train and test can be
+    written one after the other.
     """
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if separate else "static")
        .partitionBy(split_col).parquet(path))
 
 

@@ -60,6 +60,28 @@ def publish_buckets(df: DataFrame, table_path: str) -> None:
        .partitionBy("bucket").parquet(table_path))
 
 
+def refresh_buckets(df: DataFrame, table_path: str) -> list[int]:
+    """Bring the bucketed table to the rows of ``df`` (which carries ``bucket``) and return the buckets rewritten.
+
+    A bucket is rewritten only if its row count or the sum of its rows' hashes differs, so a rerun,
+    also one after a stopped write, repairs what is missing and leaves the rest alone. ``df`` is computed
+    twice unless the table is new.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{table_path}/_SUCCESS"):
+        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_path)
+        return [r["bucket"] for r in spark.read.parquet(table_path).select("bucket").distinct().collect()]
+    columns = [c for c in df.columns if c != "bucket"]
+    prints = [rows.groupBy("bucket").agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).alias(side))
+              for rows, side in ((df, "new"), (spark.read.parquet(table_path), "old"))]
+    differ = prints[0].join(prints[1], "bucket", "full_outer").filter(~F.col("new").eqNullSafe(F.col("old"))).collect()
+    if any(r["new"] is None for r in differ):  # a bucket without rows can only be left out by writing the table anew
+        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_path)
+    elif differ:
+        publish_buckets(df.filter(F.col("bucket").isin([r["bucket"] for r in differ])), table_path)
+    return sorted(r["bucket"] for r in differ)
+
+
 def run_available(stream_writer) -> None:
     """Process every input file available now, then stop (progress is kept in the checkpoint)."""
     query = stream_writer.trigger(availableNow=True).start()

@@ -1,4 +1,4 @@
-"""Feature jobs checked against a brute-force rebuild from the written sampled dataset:
+"""Feature jobs checked against a brute-force rebuild from the written dataset:
 dense sorted codes, clipped and scaled prices, train-only user statistics, the ANOVA
 selection and the model input description."""
 
@@ -20,7 +20,7 @@ def folder(request, data_root):
 
 @pytest.fixture(scope="module")
 def dataset(spark, folder):
-    df = datasets.sampled_dataset(spark, folder).toPandas()
+    df = datasets.sampled_dataset(spark, folder, fraction=1.0).toPandas()
     df["age_gender"] = df["age_level"].astype(str) + "_" + df["final_gender_code"].astype(str)
     df["cate_brand"] = df["cate_id"].astype(str) + "_" + df["brand"].astype(str)
     return df
