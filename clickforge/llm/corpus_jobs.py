@@ -90,7 +90,8 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source")
-    dimensions = {"size": F.col("size").cast("double"), "lang": curve_shards.text_order("lang"), "source": curve_shards.text_order("source")}
+    rows = curve_shards.with_text_order(rows, {"lang_order": "lang", "source_order": "source"})
+    dimensions = {"size": F.col("size").cast("double"), "lang": F.col("lang_order"), "source": F.col("source_order")}
     placed = curve_shards.along_curve(rows, dimensions, "doc_id", 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")

@@ -47,9 +47,22 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def text_order(column: str) -> Column:
-    """A number that orders texts by their first six bytes; null comes first."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.encode(F.substring(column, 1, 6), "UTF-8")), 12, "0").substr(1, 12), 16, 10).cast("double"), F.lit(-1.0))
+def with_text_order(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add a number that orders each text column of ``columns`` (name of the number: column) by whole values.
+
+    It counts the rows with a smaller text, so common texts take up as much room as their rows; null comes first.
+    """
+    for name, column in columns.items():
+        counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_text")).agg(F.count("*").alias("_n"))
+        placed = written(counts.repartitionByRange("_text").sortWithinPartitions("_text")
+                         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "text-order")
+        before = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        parts = placed.groupBy("_part").agg(F.sum("_n").alias("_n")).select("_part", before(Window.orderBy("_part")).alias("_start"))
+        order = (placed.withColumn("_inside", before(Window.partitionBy("_part").orderBy("_row"))).join(parts, "_part")
+                 .select("_text", (F.col("_start") + F.col("_inside")).cast("double").alias("_order")))
+        rows = (rows.join(order, F.col(column) == F.col("_text"), "left").drop("_text")
+                .withColumn(name, F.coalesce("_order", F.lit(-1.0))).drop("_order"))
+    return rows
 
 
 def along_curve(rows: DataFrame, dimensions: dict[str, Column], key: str, shards: int) -> DataFrame:
@@ -86,7 +99,6 @@ def along_curve(rows: DataFrame, dimensions: dict[str, Column], key: str, shards
             .drop("_part", "_row", "_first", "_start", "_rank"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write ``docs`` with their ``shard`` and ``slot`` as one folder per shard, in slot order."""
-    rows = docs.join(placed.select(key, "shard", "slot"), key)
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the rows of ``along_curve``, with all columns they came with, as one folder per shard, in slot order."""
+    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -155,13 +155,16 @@ def _shard_writer(tokenizer_path: str, end_id: int, bits: int) -> Callable:
     return write
 
 
-def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, bits: int = 16) -> None:
+def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> None:
     """Encode whole texts and write them to ``path`` in ascending ``doc_id`` order.
 
     Null texts count as empty; every document ends with ``end_id``. Rows that repeat a
     ``doc_id`` are kept, next to each other; a null id comes first. An empty table writes no
-    shard. ``bits`` must cover the largest id.
+    shard. The vocabulary's size decides how many bits an id takes.
     """
+    from tokenizers import Tokenizer
+
+    bits = max(Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1, end_id, 1).bit_length()
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(_shard_writer(tokenizer_path, end_id, bits), SHARD_SCHEMA).write.parquet(path))

@@ -25,8 +25,7 @@ PLAIN = re.compile(f"(\\n?)( ?[{''.join(LETTERS)}]+)([.,]?)")
 class TextTokenizer:
     """Encodes Arrow string arrays exactly as ``Tokenizer.encode_batch(texts, add_special_tokens=False)``.
 
-    The strings of special tokens count as ordinary text, so a document can't inject control
-    tokens. Byte-level vocabularies split a text before any single space or line end; those with
+    As there, the string of a special token in a text gives that token. Byte-level vocabularies split a text before any single space or line end; those with
     ``drops_space`` also ignore white space, so all spaces are borders. Null counts as empty.
     """
 
@@ -35,7 +34,6 @@ class TextTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
         self.drops_space = not len(self.model.encode(" \n ", add_special_tokens=False).ids)
         normalize = self.model.normalizer.normalize_str if self.model.normalizer else str
         self.letters = str.maketrans({c: "".join(x for x, _ in self.model.pre_tokenizer.pre_tokenize_str(normalize(c)))

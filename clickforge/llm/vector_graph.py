@@ -194,11 +194,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     Vectors that are null, zero or hold null or non-finite numbers have no links; those of different
     lengths aren't compared. Equal vectors count one by one but are
-    searched once. An empty table gives an empty result.
+    searched once. Rows that share an id are told apart, though their groups bear the same name; rows
+    without one have no links and are kept. An empty table gives an empty result.
     """
-    rows = written(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")), "vectors")
+    rows = written(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
+                                  F.monotonically_increasing_id().alias("row")), "vectors")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     keyed = rows.where(usable).withColumn("key", F.sha2(F.concat_ws(",", F.transform("embedding", lambda x: (x + 0.0).cast("string"))), 256))
     distinct = written(keyed.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
                        .withColumn("size", F.size("embedding")), "distinct-vectors")
@@ -247,6 +249,6 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n"))
     named = (distinct.select("key", "id", "copies").join(counts, "id", "left").join(groups, "id", "left")
              .select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")))
-    return (rows.select("vec_id").join(keyed.select("vec_id", "key").join(named, "key").drop("key"), "vec_id", "left")
+    return (rows.select("vec_id", "row").join(keyed.select("row", "key").join(named, "key").drop("key"), "row", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

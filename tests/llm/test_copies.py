@@ -60,6 +60,16 @@ def test_index_remembers_earlier_texts(spark):
     assert exact_duplicates(first.limit(0)).count() == 0
 
 
+def test_a_repeated_batch_gets_the_same_decisions(spark):
+    index = DigestIndex(spark, new_path(spark, "index"))
+    index.add(spark.createDataFrame([(1, "a")], "doc_id long, text string"), "monday")
+    rows = spark.createDataFrame([(2, "A"), (3, "b"), (4, "B")], "doc_id long, text string")
+    first = sorted(map(tuple, index.add(rows, "tuesday").collect()))
+    assert [r[3] for r in first] == [False, False, True]
+    assert sorted(map(tuple, index.add(rows, "tuesday").collect())) == first
+    assert not any(r.kept for r in index.add(rows, "wednesday").collect())
+
+
 def simhash(text):
     words = [w for w in re.split("[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     runs = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
@@ -128,5 +138,13 @@ def test_audit_widens_beams_that_miss_links():
     assert _audited_beam(Narrow(vectors, []), 0.9) == 128
 
 
+def test_vectors_that_share_an_id(spark):
+    """One row comes back for each row given; a row without an id is linked with nothing."""
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0]), (None, [1.0, 0.0]), (3, [-1.0, 0.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, 0, True), (1, 1, 1, True), (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0

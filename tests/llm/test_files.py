@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickforge.llm.curve_shards import along_curve, hilbert_index, text_order, write_shards
+from clickforge.llm.curve_shards import along_curve, hilbert_index, with_text_order, write_shards
 from clickforge.llm.scratch import new_path
 from clickforge.llm.warc import read_archives, write_archives
 
@@ -52,7 +52,8 @@ def test_the_curve_visits_neighbours(dimensions, bits):
 @pytest.mark.parametrize("n", [0, 3, 1001])
 def test_shards_are_even_and_gapless(spark, n):
     rows = spark.range(n).selectExpr("id AS doc_id", "id % 17 AS size", "CASE WHEN id % 3 > 0 THEN 'hot' END AS source", "5 AS rank")
-    placed = along_curve(rows, {"size": F.col("size").cast("double"), "source": text_order("source")}, "doc_id", 8)
+    rows = with_text_order(rows, {"place": "source"})
+    placed = along_curve(rows, {"size": F.col("size").cast("double"), "source": F.col("place")}, "doc_id", 8)
     slots = {}
     for r in placed.collect():
         slots.setdefault(r.shard, []).append(r.slot)
@@ -62,13 +63,27 @@ def test_shards_are_even_and_gapless(spark, n):
     assert max(sizes) - min(sizes) <= 1
     if n > 100:
         path = new_path(spark, "shards")
-        write_shards(rows, placed, path)
+        write_shards(placed, path)
         stored = spark.read.parquet(path)
         assert stored.count() == n
         one = stored.where("shard = 3").agg(F.min("size"), F.max("size"), F.count_distinct("source")).first()
         assert one[1] - one[0] < 16  # a reader that filters by size skips some shards
 
 
+def test_texts_are_ordered_by_whole_values(spark):
+    names = ["https://b.example/x", "https://b.example/y", "https://a.example", None, "https://b.example/x"]
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "doc_id long, source string")
+    found = {r.doc_id: r.place for r in with_text_order(rows, {"place": "source"}).collect()}
+    assert found == {0: 1, 4: 1, 1: 3, 2: 0, 3: -1}
+
+
+def test_rows_without_or_with_repeated_ids_are_written_once(spark):
+    rows = spark.createDataFrame([(1, 5.0), (1, 6.0), (None, 7.0)], "doc_id long, size double")
+    path = new_path(spark, "shards")
+    write_shards(along_curve(rows, {"size": F.col("size")}, "doc_id", 2), path)
+    assert sorted(r["size"] for r in spark.read.parquet(path).collect()) == [5.0, 6.0, 7.0]
+
+
 def test_pipeline(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     kept = docs

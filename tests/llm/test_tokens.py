@@ -13,7 +13,6 @@ from clickforge.llm.token_shards import WaveletMatrix, read_token_shards, write_
 
 def encoded(path, texts, end):
     model = Tokenizer.from_file(path)
-    model.encode_special_tokens = True
     return [e.ids + [end] for e in model.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
