@@ -13,6 +13,9 @@ every request gets a uniform draw without ever expanding all requests by the poo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -112,6 +115,20 @@ def random_negatives(requests: DataFrame, items: DataFrame, exclusions: DataFram
     return draw_from_pool(requests, pool, exclusions, n, "random", seed=seed, single_pool_size=size)
 
 
+@dataclass
+class NearestNeighbors:
+    """The first neighbours of each item, ``depth`` of them or all there are, and a way to list all neighbours of some items."""
+
+    first: DataFrame
+    depth: int
+    all_of: Callable[[DataFrame], DataFrame]
+
+
+def probed(pool_size: int) -> int:
+    """How many neighbours of an item are looked at before its whole list is."""
+    return 4 * pool_size
+
+
 def rank_neighbors(neighbors: DataFrame) -> DataFrame:
     """Rank each item's neighbours by cosine descending, ties by ascending id."""
     w = Window.partitionBy("item_id").orderBy(F.col("cosine").desc(), F.col("neighbor_id"))
@@ -119,22 +136,27 @@ def rank_neighbors(neighbors: DataFrame) -> DataFrame:
 
 
 def top_allowed_neighbors(requests: DataFrame, ranked: DataFrame, exclusions: DataFrame | None, pool_size: int,
-                          probe: int | None = None) -> DataFrame:
+                          probe: int | None = None, all_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per request, the first ``pool_size`` neighbours of its item that are allowed.
 
     Phase one joins only the first ``probe`` ranks of each item's list by equi-join on
     (item, rank); requests left short while their item has more neighbours (their user
-    excluded many of the top ones) scan their item's full list in phase two.
+    excluded many of the top ones) scan their item's full list in phase two. With ``all_of``,
+    ``ranked`` need only hold ``probe + 1`` ranks, and the full lists of these few items come from there.
     """
-    probe = probe or 4 * pool_size
+    probe = probe or probed(pool_size)
     depth = ranked.groupBy("item_id").agg(F.max("nrank").alias("_depth"))
     req = requests.join(depth, "item_id")
     near = (req.withColumn("nrank", F.explode(F.sequence(F.lit(1), F.least(F.lit(probe), F.col("_depth")))))
                .join(ranked, ["item_id", "nrank"])
                .withColumnRenamed("neighbor_id", "negative_item_id"))
     near = _first_n(_allowed(near, exclusions), pool_size, ["nrank"])
+    if all_of:
+        near = near.persist()  # read to find the short requests, and for the answer
     full = near.groupBy("request_id").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= pool_size)
     short = req.filter(F.col("_depth") > probe).join(full, "request_id", "left_anti")
+    if all_of:
+        ranked = rank_neighbors(all_of(short.select("item_id").distinct()))
     deep = (short.join(ranked.filter(F.col("nrank") > probe), "item_id")
                  .withColumnRenamed("neighbor_id", "negative_item_id"))
     deep_ok = _allowed(deep, exclusions)
@@ -142,13 +164,19 @@ def top_allowed_neighbors(requests: DataFrame, ranked: DataFrame, exclusions: Da
     return _first_n(both, pool_size, ["nrank"])
 
 
-def similar_negatives(requests: DataFrame, neighbors: DataFrame, exclusions: DataFrame | None, n: int = 1,
+def similar_negatives(requests: DataFrame, neighbors: DataFrame | NearestNeighbors, exclusions: DataFrame | None, n: int = 1,
                       top_k: int = TOP_K, seed: int = SEED, tag: str = "similar") -> DataFrame:
     """Up to ``n`` uniform draws from the first min(top_k, 3n) allowed neighbours by cosine.
 
-    No neighbour, or no vector for the item, gives no row (there is no fallback).
+    No neighbour, or no vector for the item, gives no row (there is no fallback). ``neighbors``
+    are all pairs, or the nearest ones, of which more are listed only where a user excluded most.
     """
-    pool = top_allowed_neighbors(requests, rank_neighbors(neighbors), exclusions, min(top_k, 3 * n))
+    size = min(top_k, 3 * n)
+    if isinstance(neighbors, DataFrame):
+        pool = top_allowed_neighbors(requests, rank_neighbors(neighbors), exclusions, size)
+    else:
+        pool = top_allowed_neighbors(requests, rank_neighbors(neighbors.first), exclusions, size,
+                                     min(probed(size), neighbors.depth - 1), neighbors.all_of)
     drawn = _first_n(pool.withColumn("_u", uniform(tag, "request_id", "negative_item_id", seed=seed)),
                      n, ["_u", "negative_item_id"])
     return drawn.select(*OUT_COLS)
@@ -234,7 +262,7 @@ STRATEGIES = ("random", "similarity_based", "popularity_based", "hybrid")
 
 
 def sample_negatives(requests: DataFrame, strategy: str, exclusions: DataFrame | None, n: int = 1, *,
-                     items: DataFrame | None = None, neighbors: DataFrame | None = None,
+                     items: DataFrame | None = None, neighbors: DataFrame | NearestNeighbors | None = None,
                      popularity: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """Negatives by strategy name: 'similarity_based', 'popularity_based', 'hybrid' or 'random'.
 
