@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickforge.operators import negatives as ng
+from clickforge.operators import vector_search as vs
 from clickforge.operators.similarity import cosine_join
 
 
@@ -37,3 +38,23 @@ def test_similar_negatives_look_further_only_where_a_user_excluded_most(spark, e
     expected = {tuple(r) for r in ng.similar_negatives(requests, every, exclusions).collect()}
     assert {tuple(r) for r in ng.similar_negatives(requests, nearest, exclusions).collect()} == expected and len(expected) == 3
     assert asked == ([5] if excluded else [])
+
+
+def test_each_query_has_its_own_number_of_items(spark):
+    items = _vectors(spark)
+    asked = items.withColumn("most", F.expr("IF(item_id = 7, 40, item_id % 3)"))
+    every = cosine_join(items, items, 0.5, block_rows=16).toPandas().sort_values(["item_id", "cosine", "neighbor_id"], ascending=[True, False, True])
+    want = every[every.groupby("item_id").cumcount() < every["item_id"].map(lambda i: 40 if i == 7 else i % 3)]
+    got = cosine_join(asked, items, 0.5, block_rows=16, first="most").toPandas()
+    assert sorted(got.itertuples(index=False, name=None)) == sorted(want.itertuples(index=False, name=None))
+
+
+def test_a_task_returns_only_the_nearest_items_of_its_groups(spark):
+    """However many groups hold matches, a query gets no more of them from a task than it asks for."""
+    items = _vectors(spark, 400)
+    groups = vs.group_vectors(items, group_rows=8)
+    asked = items.selectExpr("item_id AS id", "embedding", "2 AS most")
+    sent = vs.visits(asked, groups, lambda bounds, _: bounds >= 0.5, groups.together).persist()
+    assert groups.together > 2
+    blocks = 2  # of a run of groups that holds more items than are compared together
+    assert vs._compare(sent, groups, 0.5, True, groups.together).count() <= 2 * blocks * sent.count()
