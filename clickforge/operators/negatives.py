@@ -70,12 +70,13 @@ def draw_from_pool(requests: DataFrame, pool: DataFrame, exclusions: DataFrame |
     ``exclusions``: user_id, item_id pairs never to draw.
 
     Each round draws positions uniformly and keeps the first ``n`` distinct allowed
-    hits. By default there is one round of 12 + 4n draws. Of a pool of 4n members or more these
-    meet 2.5n different ones on average, so what is left short has a small pool or a user who excluded
+    hits. By default a first round of n + 2 draws serves almost all requests. The others repeat these
+    draws and go on to 12 + 4n, so the number of rounds doesn't change what is drawn. Of a pool of 4n members or more
+    12 + 4n draws meet 2.5n different ones on average, so what is left short has a small pool or a user who excluded
     most of it. Such requests list their whole pool (positions exploded and equi-joined), so the
     result is exact and never needs a cross join.
     """
-    attempts = attempts or (12 + 4 * n,)
+    attempts = attempts or (n + 2, 12 + 4 * n)
     keys = [] if single_pool_size is not None else ["pool_key"]
     pool = pool.withColumn("pos", F.col("pos").cast("long"))
     if single_pool_size is not None:
@@ -87,12 +88,12 @@ def draw_from_pool(requests: DataFrame, pool: DataFrame, exclusions: DataFrame |
         req = requests.join(sizes, "pool_key")
     req = req.filter(F.col("pool_size") > 0)
     done_parts, pending = [], req
-    for i, k in enumerate(attempts):
+    for k in attempts:
         # The round's hits feed both the finished and the pending requests: compute them once.
-        got = _attempt_round(pending, pool, keys, exclusions, n, f"{tag}-{i}" if i else tag, k, seed).persist()
+        got = _attempt_round(pending, pool, keys, exclusions, n, tag, k, seed).persist()
         full = got.groupBy("request_id").agg(F.count(F.lit(1)).alias("_got")).filter(F.col("_got") >= n).select("request_id")
         done_parts.append(got.join(full, "request_id", "left_semi").select(*OUT_COLS))
-        pending = pending.join(full, "request_id", "left_anti")
+        pending = pending.join(full, "request_id", "left_anti").persist()
     listed = (pending.withColumn("pos", F.explode(F.sequence(F.lit(1).cast("long"), F.col("pool_size"))))
                      .join(pool, [*keys, "pos"]))
     exact = _first_n(_allowed(listed, exclusions).withColumn(
